@@ -16,8 +16,9 @@ from gustline.config import METRICS, TIME_KEY
 
 CORRUPT = "_unparsed"
 
-# A bare Python None between list delimiters.
-_NONE_TOKEN = r"(?<=[\[,:]\s{0,16})None(?=\s*[,\]}])"
+# A bare Python None token followed by a list or map delimiter.  Only a lookahead:
+# a lookbehind makes the scan several times slower on long payloads.
+_NONE_TOKEN = r"\bNone(?=\s*[,\]}])"
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 

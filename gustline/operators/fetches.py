@@ -19,9 +19,15 @@ def is_success(http_status="http_status", daily="daily"):
 
 
 def unique_fetches(fetches: DataFrame, columns=None) -> DataFrame:
-    """One row per src_seq (repeated landings are whole-row copies)."""
+    """One row per src_seq.
+
+    Repeated landings are whole-row copies, so a plain distinct over the
+    projected columns is the same as keeping one row per src_seq; it plans as a
+    hash aggregate keyed by the row, where dropDuplicates would carry the long
+    payload text through a sort-based first() aggregate.
+    """
     df = fetches.select(*columns) if columns else fetches
-    return df.dropDuplicates(["src_seq"])
+    return df.distinct()
 
 
 def extract_bronze(fetches: DataFrame) -> DataFrame:

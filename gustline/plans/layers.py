@@ -4,6 +4,12 @@ fetches -> bronze (successful fetches, once per src_seq)
         -> parsed payloads -> pre-gate silver -> quality report -> gate
         -> silver (accepted runs only) -> gold
 
+The parsed payloads and the pre-gate silver each feed several consumers (the
+gate, the quarantine list and the accepted rows), so they are materialised once
+with a reliable checkpoint in the cluster's shared folder: later stages read the
+stored rows instead of re-parsing, and a lost executor costs a re-read, not a
+recompute from the source.
+
 Per-run side tables (gate verdicts, run timestamps) hold one row per run date,
 so their size is bounded by the number of days covered, never by data volume;
 they are broadcast to the row-level tables.
@@ -23,6 +29,7 @@ from gustline.operators.gold import to_gold
 from gustline.operators.payloads import parse_payloads
 from gustline.operators.quality import quality_gate, quality_report, quality_violations
 from gustline.operators.silver import SILVER_COLUMNS, silver_rows
+from gustline.session import cut_lineage
 
 
 @dataclass
@@ -31,6 +38,10 @@ class Layers:
 
     fetches: DataFrame
     metrics: tuple = METRICS
+    materialise: bool = True
+
+    def _stored(self, df: DataFrame) -> DataFrame:
+        return cut_lineage(df) if self.materialise else df
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -42,12 +53,12 @@ class Layers:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return parse_payloads(self.bronze, self.metrics)
+        return self._stored(parse_payloads(self.bronze, self.metrics))
 
     @cached_property
     def silver_pre(self) -> DataFrame:
         """Pre-gate silver with src_seq/pos of each kept row (arrival order)."""
-        return silver_rows(self.parsed, self.metrics)
+        return self._stored(silver_rows(self.parsed, self.metrics))
 
     @cached_property
     def report(self) -> DataFrame:

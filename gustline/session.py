@@ -34,8 +34,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise df in the shared checkpoint folder so later stages (and task
-    retries after a lost executor) start from stored rows, not from the source."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Materialise df as a Parquet table in the shared folder and read it back.
+
+    Later stages, and task retries after a lost executor, start from the stored
+    rows instead of recomputing from the source.  Unlike RDD checkpointing, the
+    write computes df once.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
