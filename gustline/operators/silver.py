@@ -154,3 +154,34 @@ def silver_rows(parsed: DataFrame, metrics=METRICS) -> DataFrame:
 
 
 SILVER_COLUMNS = ("run_date", "city", "admin_name", "lat", "lng", "forecast_date", *METRICS)
+
+
+def clean_rows(rows: DataFrame, series=("city",), order=None, metrics=METRICS) -> DataFrame:
+    """The same repair, keep-first and interpolation for rows that arrive already
+    exploded (one row per series entry), ordered within each series by `order`
+    (Columns or names).
+
+    Rows are numbered once in that order; every later window orders by the
+    number, and all of them share one exchange on the series keys.
+    """
+    order = list(order) if order else ["src_seq"]
+    w = Window.partitionBy(*series).orderBy(*order)
+    numbered = rows.withColumn("_ord", F.row_number().over(w))
+    w = Window.partitionBy(*series).orderBy("_ord")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*series).orderBy(F.col("_ord").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    known = F.when(F.col("forecast_date").isNotNull(), F.struct(F.col("_ord").alias("i"), F.col("forecast_date").alias("d")))
+    marked = numbered.withColumn("_prev", F.last(known, True).over(before)).withColumn(
+        "_next", F.last("forecast_date", True).over(after)
+    )
+    repaired = marked.withColumn(
+        "forecast_date",
+        F.coalesce(
+            F.col("forecast_date"),
+            F.date_add(F.col("_prev.d"), (F.col("_ord") - F.col("_prev.i")).cast("int")),
+            F.col("_next"),
+        ),
+    ).drop("_prev", "_next")
+    first = Window.partitionBy(*series, "forecast_date").orderBy("_ord")
+    kept = repaired.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).drop("_r")
+    return interpolate(kept, metrics=metrics, series=tuple(series), order=("_ord",)).drop("_ord")

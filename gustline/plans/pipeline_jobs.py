@@ -17,7 +17,6 @@ from gustline.operators.locations import namesake_cities as _namesakes
 from gustline.operators.payloads import explode_parsed
 from gustline.operators.revisions import forecast_lead_drift as _lead_drift
 from gustline.operators.revisions import forecast_revisions as _revisions
-from gustline.operators.silver import SILVER_COLUMNS
 from gustline.plans.layers import Layers
 from gustline.session import new_work_dir
 from gustline.sources.layers_io import read_runs, write_runs
@@ -103,4 +102,30 @@ def forecast_lead_drift(spark: SparkSession, folder: str) -> DataFrame:
     return _lead_drift(layers(spark, folder).gold)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["SILVER_COLUMNS"]
+
+def bronze_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze written as quoted UTF-8 CSV (replacing earlier files) and read back
+    by column name under the bronze schema."""
+    from gustline.sources.layers_io import read_csv, write_csv
+
+    path = f"{new_work_dir(spark, 'bronze-csv')}/bronze"
+    write_csv(layers(spark, folder).bronze, path)
+    return read_csv(spark, path, schemas.BRONZE).select(*schemas.BRONZE.fieldNames())
+
+
+def silver_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver of accepted runs written as CSV per run (dates as YYYY-MM-DD) and read
+    back under the silver schema."""
+    from gustline.sources.layers_io import CSV_OPTIONS
+
+    path = f"{new_work_dir(spark, 'silver-csv')}/silver"
+    write_runs_csv = (
+        layers(spark, folder).silver.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**CSV_OPTIONS)
+        .partitionBy("run_date")
+    )
+    write_runs_csv.csv(path)
+    return (
+        spark.read.options(**CSV_OPTIONS).schema(schemas.SILVER).csv(path).select(*schemas.SILVER.fieldNames())
+    )
