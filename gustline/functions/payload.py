@@ -2,7 +2,7 @@
 
 A payload maps "time" and each metric to a list of equal length.  The text is
 parsed JVM-side with from_json: single quotes are accepted by the JSON reader,
-bare None tokens are rewritten to null first, and every list is read as
+bare None and nan tokens are rewritten to null first, and every list is read as
 array<string> so one odd element (NaN, 'n/a', a bad date) nulls that element
 only, not the whole list.  Elements are typed afterwards.
 """
@@ -16,9 +16,9 @@ from gustline.config import METRICS, TIME_KEY
 
 CORRUPT = "_unparsed"
 
-# A bare Python None token followed by a list or map delimiter.  Only a lookahead:
-# a lookbehind makes the scan several times slower on long payloads.
-_NONE_TOKEN = r"\bNone(?=\s*[,\]}])"
+# A bare Python None or nan token followed by a list or map delimiter.  Only a
+# lookahead: a lookbehind makes the scan several times slower on long payloads.
+_NONE_TOKEN = r"\b(?:None|nan)(?=\s*[,\]}])"
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
