@@ -8,9 +8,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """Trim, collapse inner white space to one space, Unicode NFC, lower case.
 
