@@ -120,7 +120,8 @@ def latest_forecast(stream: DataFrame, log_path: str, checkpoint: str) -> None:
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.select("city", "forecast_date", "v", "o").write.mode("append").partitionBy("forecast_date").parquet(log_path)
+        out = batch.select("city", "forecast_date", "v", "o").hint("rebalance", "forecast_date")
+        out.write.mode("append").partitionBy("forecast_date").parquet(log_path)
 
     _run(
         best.writeStream.outputMode("update").foreachBatch(append)
