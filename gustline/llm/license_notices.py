@@ -52,7 +52,9 @@ def license_notices(documents: DataFrame, templates: Sequence[tuple[str, str]] =
     bounds = (int(min(len(p) for _, p in known) * low) + 1, int(max(len(p) for _, p in known) * high) + 1)
     lines = documents.select("doc_id", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line_no", "line"))
     spaces = F.length(F.trim("line")) - F.length(F.replace(F.trim("line"), F.lit(" "), F.lit("")))
-    short = lines.filter((spaces >= 1) & (spaces <= 4 * bounds[1])).withColumn("pairs", _bigrams(F.col("line"))).filter(F.size("pairs").between(*bounds))
+    # explode() of one value makes it once, where a plain column would be made again for every use.
+    short = lines.filter((spaces >= 1) & (spaces <= 4 * bounds[1])).select(
+        "doc_id", "line_no", F.explode(F.array(_bigrams(F.col("line")))).alias("pairs")).filter(F.size("pairs").between(*bounds))
 
     def score(pairs: Sequence[str]) -> Column:
         size = F.size("pairs")
@@ -61,5 +63,5 @@ def license_notices(documents: DataFrame, templates: Sequence[tuple[str, str]] =
 
     scores = F.array(*[F.struct((-score(p)).alias("distance"), F.lit(name).alias("license")) for name, p in known])
     best = F.array_min(F.filter(scores, lambda s: s.distance <= -least))
-    return short.withColumn("best", best).filter("best is not null").select(
+    return short.select("doc_id", "line_no", F.explode(F.array(best)).alias("best")).filter("best is not null").select(
         "doc_id", "line_no", F.col("best.license").alias("license"), (-F.col("best.distance")).alias("score"))
