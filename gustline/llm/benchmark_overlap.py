@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.llm.hash_filter import filter_of, may_hold
 from gustline.llm.words import shingles_of, slices, words_of
 from gustline.session import cut_lineage
 
 SEED_WORDS = 3
 LEAST_SCORE = 0.5
-FILTER_BITS = 22
 PLACE_WORDS = 64
 SLACK_WORDS = 16
 
@@ -47,7 +47,7 @@ def _hits(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.R
         for batch in slices(whole):
             words = words_of(batch.column("text"))
             hashes, places, offsets = shingles_of(words, SEED_WORDS)
-            hit = np.flatnonzero(known[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+            hit = np.flatnonzero(may_hold(known, hashes))
             row = np.searchsorted(offsets, hit, "right") - 1
             at = pa.array(row)
             yield pa.RecordBatch.from_arrays(
@@ -115,13 +115,7 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, least_score:
     """
     items = cut_lineage(benchmark.select("item_id", "text").mapInArrow(_seeds, "item_id long, words array<long>, seeds array<long>"), "items")
     seeds = items.select("item_id", F.posexplode("seeds").alias("item_place", "seed"))
-    # A filter of fixed size, whatever the benchmark's: the exact join follows.
-    bit = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
-    masks = seeds.groupBy(F.shiftright(bit, 5).alias("at")).agg(F.bit_or(
-        F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(31)).cast("int"))).alias("mask")).toArrow()
-    held = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    held[masks["at"].to_numpy()] = masks["mask"].to_numpy().astype(np.uint32)
-    known = np.unpackbits(held.astype("<u4").view(np.uint8), bitorder="little")
+    known = filter_of(seeds.select(F.col("seed").alias("hash")))
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     hits = cut_lineage(texts.mapInArrow(partial(_hits, known=known), "doc_id long, text_hash long, seed long, doc_place long").join(
         seeds.select("seed").distinct(), "seed", "left_semi"), "seed-hits")

@@ -11,12 +11,14 @@ a neighbour and emit no variants.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.llm.hash_filter import filter_of, may_hold
 from gustline.llm.words import scramble, slices, words_of
 from gustline.session import cut_lineage
 
@@ -68,6 +70,15 @@ def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield made.filter(pa.array(n > 0))
 
 
+def _texts_of(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The lines whose hash may be wanted, with it."""
+    for whole in batches:
+        for batch in slices(whole, "line"):
+            spans = _Spans(batch.column("line"))
+            hashes = spans.hash(spans.starts, spans.ends)
+            yield batch.append_column("line_hash", pa.array(hashes)).filter(pa.array(may_hold(wanted, hashes)))
+
+
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each line without one of its words: the variant's hash as a line of its own, and the place left out."""
     for whole in batches:
@@ -104,9 +115,11 @@ def _edited(lines: DataFrame, first: DataFrame) -> DataFrame:
     able = first.filter(F.col("n_words") >= EDITABLE_WORDS)
     halves = able.select("line_hash", F.explode(F.array(*_HALVES)).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high")).filter("low <> high")
-    able = able.join(halves.join(shared, "half", "left_semi").select("line_hash").distinct(), "line_hash", "left_semi").select("line_hash", "at")
-    place = able.select("line_hash", "at", F.col("at.doc").alias("doc"), F.col("at.text_hash").alias("text_hash"), F.col("at.line_no").alias("line_no"))
-    texts = cut_lineage(lines.join(place, ["doc", "text_hash", "line_no"]).dropDuplicates(["line_hash"]).select("line_hash", "at", "line"), "near-lines")
+    able = cut_lineage(able.join(halves.join(shared, "half", "left_semi").select("line_hash").distinct(), "line_hash", "left_semi").select("line_hash", "at"), "near-hashes")
+    wanted = filter_of(able.select(F.col("line_hash").alias("hash")))
+    texts = lines.mapInArrow(partial(_texts_of, wanted=wanted), "doc long, text_hash long, line_no int, line string, line_hash long").join(
+        able, "line_hash").filter(F.struct("doc", "text_hash", "line_no") == F.col("at"))
+    texts = cut_lineage(texts.dropDuplicates(["line_hash"]).select("line_hash", "at", "line"), "near-lines")
     kept = texts.select("line_hash", "at")
     variants = cut_lineage(texts.select("line_hash", "line").mapInArrow(_variants, "line_hash long, variant long, place long").join(kept, "line_hash"), "variants")
     earliest = F.min(F.struct("at", F.col("line_hash").alias("near"))).alias("best")
