@@ -33,7 +33,8 @@ def unique_fetches(fetches: DataFrame, columns=None) -> DataFrame:
 def extract_bronze(fetches: DataFrame) -> DataFrame:
     """Successful fetches (status 200 with a payload), once per src_seq, with their
     location columns; the payload text is carried unchanged."""
-    ok = fetches.where(is_success()).select(*BRONZE_COLUMNS)
+    # Spelled out, not is_success(): plain comparisons are pushed down to the scan.
+    ok = fetches.where((F.col("http_status") == 200) & F.col("daily").isNotNull()).select(*BRONZE_COLUMNS)
     return unique_fetches(ok)
 
 
@@ -48,8 +49,8 @@ def fetch_failures(fetches: DataFrame) -> DataFrame:
 
 def fetch_health_by_run(fetches: DataFrame) -> DataFrame:
     """Per run: attempts, successes, failures by kind, cities served and success rate."""
-    one = unique_fetches(fetches, ["src_seq", "run_date", "city", "http_status", "daily"])
-    ok = is_success()
+    one = unique_fetches(fetches, ["src_seq", "run_date", "city", "http_status", is_success().alias("ok")])
+    ok = F.col("ok")
     st = F.col("http_status")
     return (
         one.groupBy("run_date")

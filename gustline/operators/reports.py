@@ -33,7 +33,8 @@ VIEW_COLUMNS = (
     "risk_score",
 )
 
-EXACT = "decimal(38,10)"
+#: Wide enough for every digit of a metric, interpolated ones too.
+EXACT = "decimal(38,18)"
 
 
 def exact_sum(c: Column | str) -> Column:
@@ -47,11 +48,11 @@ def exact_mean(c: Column | str) -> Column:
 
 
 def city_dimension(cities: DataFrame, regions: DataFrame) -> DataFrame:
-    """city joined to its region name.  admin_region is a fixed, small list, so it
-    is broadcast; city is left to the planner's size-checked join choice."""
+    """city joined to its region name.  The planner picks the join by the
+    tables' sizes."""
     r = regions.select(F.col("id").alias("admin_id"), F.col("name").alias("region"))
     return cities.select(F.col("id").alias("city_id"), F.col("name").alias("city"), "lat", "lng", "admin_id").join(
-        F.broadcast(r), "admin_id", "inner"
+        r, "admin_id", "inner"
     )
 
 

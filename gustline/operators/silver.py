@@ -14,10 +14,10 @@ position).  The steps run in this order:
 Plan shape, chosen for skew (one hub city can hold a large share of rows):
 
 * Step 1 runs at payload grain.  Positions inside a payload are resolved with
-  array functions (no shuffle); only a small per-payload carry (list length,
-  last and first valid date) crosses payloads, through one window over
-  (run, city) ordered by src_seq.  That window sees one row per fetch, not one
-  per forecast day.
+  array functions (no shuffle).  Only a carry of a few numbers per payload (rows,
+  last and first valid date) crosses payloads, never its text.  A series is cut
+  into ranges of src_seq: each range is walked on its own, one row per range then
+  carries dates between ranges, so no task holds a whole hot city.
 * Step 2 is a grouped min over a struct led by (src_seq, pos): a declarative
   aggregate, so each map task collapses its share of a hot city to at most one
   row per date before the shuffle.
@@ -27,6 +27,8 @@ Plan shape, chosen for skew (one hub city can hold a large share of rows):
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,12 +38,45 @@ from gustline.operators.payloads import LEN, OK, PARSED, positions
 
 SERIES = ("run_date", "city")
 LOCATION_COLS = ("admin_name", "lat", "lng")
+CARRY_RANGE = 1_000_000
 
 
 def _date_at(arr, i):
     return F.try_element_at(arr, i + 1)
 
 
+def carry_dates(summary: DataFrame, series=SERIES, range_size: int = CARRY_RANGE) -> DataFrame:
+    """What each payload needs to know of the others of its series.
+
+    summary: series keys, src_seq, n (rows), last (i, d: place and date of the last
+    valid date) and first (the first valid date).  Adds _offset, the rows before the
+    payload; _prev, the last valid date before it with its place in the series; and
+    _next, the first valid date after it.
+    """
+    keys = [*series, "_range"]
+    ranged = summary.withColumn("_range", F.floor(F.col("src_seq") / range_size))
+
+    def walk(rows: DataFrame, by: list, order: str) -> DataFrame:
+        before = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        after = Window.partitionBy(*by).orderBy(order).rowsBetween(1, Window.unboundedFollowing)
+        placed = rows.withColumn("_o", F.coalesce(F.sum("n").over(before), F.lit(0)))
+        at = F.when(F.col("last").isNotNull(), F.struct((F.col("_o") + F.col("last.i")).alias("i"), F.col("last.d").alias("d")))
+        return placed.withColumn("_at", at).withColumns(
+            {"_p": F.last("_at", True).over(before), "_n": F.first("first", True).over(after)})
+
+    inside = walk(ranged, keys, "src_seq")
+    ranges = inside.groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.max_by("_at", F.when(F.col("_at").isNotNull(), F.col("src_seq"))).alias("last"),
+        F.min_by("first", F.when(F.col("first").isNotNull(), F.col("src_seq"))).alias("first"))
+    between = walk(ranges, list(series), "_range").select(
+        *[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)], F.col("_o").alias("_ro"), F.col("_p").alias("_rp"), F.col("_n").alias("_rn"))
+    same = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_r{i}")) for i, k in enumerate(keys)])
+    own = F.when(F.col("_p").isNotNull(), F.struct((F.col("_ro") + F.col("_p.i")).alias("i"), F.col("_p.d").alias("d")))
+    return inside.join(between, same).select(
+        *series, "src_seq", (F.col("_ro") + F.col("_o")).alias("_offset"),
+        F.coalesce(own, "_rp").alias("_prev"), F.coalesce("_n", "_rn").alias("_next"))
+
+
 def repair_dates(parsed: DataFrame, series=SERIES, carry=("fetched_at",) + LOCATION_COLS,
                  metrics=METRICS) -> DataFrame:
     """Well-formed parsed payloads -> exploded rows with repaired forecast dates.
@@ -57,32 +92,17 @@ def repair_dates(parsed: DataFrame, series=SERIES, carry=("fetched_at",) + LOCAT
         lambda s: to_date_strict(s),
     )
     idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    per_payload = ok.select(
-        *series, "src_seq", *carry, PARSED, LEN,
-        dates.alias("_d"),
-    ).withColumn("_valid", F.filter(idx, lambda i: _date_at(F.col("_d"), i).isNotNull()))
-    per_payload = per_payload.withColumns(
-        {
-            "_lv": F.array_max("_valid"),
-            "_fv": F.array_min("_valid"),
-        }
-    ).withColumns(
-        {
-            "_lv_date": F.when(F.col("_lv").isNotNull(), _date_at(F.col("_d"), F.col("_lv"))),
-            "_fv_date": F.when(F.col("_fv").isNotNull(), _date_at(F.col("_d"), F.col("_fv"))),
-        }
+    per_payload = ok.select(*series, "src_seq", *carry, PARSED, LEN, dates.alias("_d")).withColumn(
+        "_valid", F.filter(idx, lambda i: _date_at(F.col("_d"), i).isNotNull())
     )
-
-    fwd = Window.partitionBy(*series).orderBy("src_seq")
-    before = fwd.rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*series).orderBy(F.col("src_seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    with_offset = per_payload.withColumn("_offset", F.coalesce(F.sum(n).over(before), F.lit(0)))
-    carried = with_offset.withColumns(
-        {
-            "_prev_glob": F.last(F.when(F.col("_lv").isNotNull(), F.col("_offset") + F.col("_lv")), True).over(before),
-            "_prev_date": F.last("_lv_date", True).over(before),
-            "_next_date": F.last("_fv_date", True).over(after),
-        }
+    last, first = F.array_max("_valid"), F.array_min("_valid")
+    summary = per_payload.select(
+        *series, "src_seq", F.greatest(n, F.lit(1)).alias("n"),  # an empty payload is one row without a date
+        F.when(last.isNotNull(), F.struct(last.cast("long").alias("i"), _date_at(F.col("_d"), last).alias("d"))).alias("last"),
+        F.when(first.isNotNull(), _date_at(F.col("_d"), first)).alias("first"),
+    )
+    carried = per_payload.join(
+        carry_dates(summary, series).select("run_date", "src_seq", "_offset", "_prev", "_next"), ["run_date", "src_seq"]
     )
 
     rows = carried.select("*", F.explode(positions(n)).alias("pos"))
@@ -95,11 +115,11 @@ def repair_dates(parsed: DataFrame, series=SERIES, carry=("fetched_at",) + LOCAT
         own,
         F.when(local_prev.isNotNull(), F.date_add(_date_at(d, local_prev), (pos - local_prev).cast("int"))),
         F.when(
-            F.col("_prev_glob").isNotNull(),
-            F.date_add(F.col("_prev_date"), (F.col("_offset") + pos - F.col("_prev_glob")).cast("int")),
+            F.col("_prev").isNotNull(),
+            F.date_add(F.col("_prev.d"), (F.col("_offset") + pos - F.col("_prev.i")).cast("int")),
         ),
         F.when(local_next.isNotNull(), _date_at(d, local_next)),
-        F.col("_next_date"),
+        F.col("_next"),
     )
     return rows.select(
         *series,

@@ -75,7 +75,7 @@ class Layers:
     @cached_property
     def accepted_runs(self) -> DataFrame:
         """Accepted run dates with the run's extraction time (its latest fetch)."""
-        stamps = self.bronze.groupBy("run_date").agg(F.max("fetched_at").alias("run_extracted_at"))
+        stamps = self.parsed.groupBy("run_date").agg(F.max("fetched_at").alias("run_extracted_at"))
         accepted = self.gate.where(F.col("status") == "accepted").select("run_date")
         return accepted.join(stamps, "run_date", "left")
 

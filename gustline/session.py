@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -14,11 +15,14 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share, as the cluster names it in spark.checkpoint.dir.
 
-    A session without the setting (a local test session) gets a fresh private
-    folder, registered as its checkpoint folder so later calls agree.
+    A local session without the setting (as in tests) gets a fresh private folder,
+    registered as its checkpoint folder so later calls agree.  A cluster must name
+    one: its executors don't share any folder of the driver's machine.
     """
     path = spark.conf.get(_CHECKPOINT_KEY, None)
     if not path:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="gustline-checkpoints-")
         spark.conf.set(_CHECKPOINT_KEY, path)
     if spark.sparkContext.getCheckpointDir() is None:

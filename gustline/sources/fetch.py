@@ -1,7 +1,7 @@
 """Distributed forecast fetching: one HTTP request per listed location.
 
 The request list is spread over `partitions` tasks, each making its requests
-with one connection pool; the partition count bounds the concurrent load on the
+one by one; the partition count bounds the concurrent load on the
 forecast service.  Every request has a timeout, and any failure (connection,
 timeout, HTTP status, undecodable body) is recorded on that location's row
 instead of failing the task, so one bad location never stops the batch.
@@ -66,7 +66,7 @@ def _fetch_partition(batches: Iterator[pd.DataFrame], transport: Transport, url:
                 status, text = transport(url, params, timeout)
                 row["http_status"] = int(status)
                 if status != 200:
-                    row["error"] = f"HTTP {status}: {text[:200]}"
+                    row["error"] = f"HTTP {status}: {text}"
                 else:
                     body = json.loads(text)
                     row["daily"] = json.dumps(body.get("daily")) if body.get("daily") is not None else None
@@ -79,15 +79,16 @@ def _fetch_partition(batches: Iterator[pd.DataFrame], transport: Transport, url:
         yield pd.DataFrame(out, columns=[f.split(" ")[0] for f in FETCH_RESULT_SCHEMA.split(", ")])
 
 
-def fetch_forecasts(requests: DataFrame, run_date, transport: Transport = urllib_transport, partitions: int = 8,
+def fetch_forecasts(requests: DataFrame, run_date, first_seq: int, transport: Transport = urllib_transport, partitions: int = 8,
                     url: str = C.FORECAST_URL, metrics=C.METRICS, timeout: float = C.FETCH_TIMEOUT_S) -> DataFrame:
     """Fetch a forecast for every row of a request list (city, lat, lng, admin_name).
 
-    Each request row gets a src_seq (its landing order within the run) before the
-    work is spread, so the result can be deduplicated and ordered downstream.
+    Each request row gets a src_seq, its landing order, before the work is spread, so
+    the result can be deduplicated and ordered downstream.  first_seq is the lowest to
+    give: pass one above the highest landed, as src_seq tells fetches of all runs apart.
     """
     numbered = requests.select("city", "lat", "lng", F.coalesce("admin_name", F.lit("")).alias("admin_name")).withColumn(
-        "src_seq", F.monotonically_increasing_id()
+        "src_seq", F.monotonically_increasing_id() + F.lit(first_seq)
     )
     rd = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
     return numbered.repartition(partitions).mapInPandas(

@@ -8,6 +8,7 @@ import pytest
 
 import brute
 from fetch_rows import fetch_row, fetches, payload
+from gustline.operators.silver import carry_dates
 from gustline.plans.layers import Layers
 from gustline.sources.tables import read_fetches
 
@@ -123,3 +124,16 @@ def test_silver_matches_row_by_row_walk(spark, which, request):
         for m, v in ms.items():
             g = got[k][m]
             assert (v is None) == (g is None) and (v is None or abs(v - g) < 1e-9), (k, m, v, g)
+
+
+def test_empty_payload_counts_as_one_row(spark):
+    rows = [fetch_row(1, "A", one_city(("2026-03-01", 1))), fetch_row(2, "A", payload([])), fetch_row(3, "A", one_city((None, 3)))]
+    assert [d for d, _ in silver_of(spark, rows)] == [D(2026, 3, 1), D(2026, 3, 2), D(2026, 3, 3)]
+
+
+def test_dates_carry_over_ranges_as_within_one(spark):
+    rows = [(D(2026, 3, 1), city, i, 1 + i % 3, *((None, None) if i % 4 else ((0, D(2026, 3, 1 + i)), D(2026, 3, 1 + i))))
+            for city in ("A", "B", None) for i in range(1, 13)]
+    summary = spark.createDataFrame(rows, "run_date date, city string, src_seq long, n int, last struct<i:long,d:date>, first date")
+    one, many = (sorted(map(tuple, carry_dates(summary, range_size=size).collect()), key=repr) for size in (1000, 3))
+    assert one == many and len(one) == 36

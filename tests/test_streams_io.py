@@ -113,7 +113,7 @@ def test_fetch_isolates_failures(spark):
     requests = spark.createDataFrame(
         [("A", 1.0, 1.0, "R"), ("B", 2.0, 2.0, "R"), ("C", 3.0, 3.0, None), ("D", None, None, "R")],
         "city string, lat double, lng double, admin_name string")
-    got = {r.city: r for r in fetch_forecasts(requests, "2026-03-01", transport=fake_transport, partitions=2).collect()}
+    got = {r.city: r for r in fetch_forecasts(requests, "2026-03-01", 100, transport=fake_transport, partitions=2).collect()}
     assert got["A"].http_status == 500 and got["A"].daily is None
     assert got["B"].http_status is None and "Timeout" in got["B"].error
     assert got["C"].http_status == 200 and json.loads(got["C"].daily)["temperature_2m_max"] == [20.0]
