@@ -15,10 +15,11 @@ from functools import lru_cache, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import BinaryType, DoubleType
 
 from gustline.llm.components import component_of
 from gustline.llm.words import scramble, slices
@@ -29,7 +30,7 @@ BANDS = 16
 LEAST_LIKENESS = 0.8
 _PERIOD = 1 << 12
 _NEAR = 6
-_BATCH_BYTES = 10 << 20
+_BATCH_BYTES = 4 << 20
 #: Whether the walk moves on, by step (over and over) and class of character; class 0 is the end of a text.
 _MOVES = np.random.default_rng(71).integers(0, 2, (_PERIOD, 256), dtype=np.int64)
 _MOVES[:, 0] = 0
@@ -109,6 +110,18 @@ def add_fingerprints(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return packed.mapInArrow(partial(_fingerprint, columns=dict(columns)), schema).select("row.*", *columns.values())
 
 
+@pandas_udf(BinaryType())
+def pack(text: pd.Series) -> pd.Series:
+    """A text in about half its bytes, for a shuffle; null stays null."""
+    packer = zstandard.ZstdCompressor(level=3)
+    return text.map(lambda t: packer.compress(t.encode()), na_action="ignore")
+
+
+def unpack(packed: bytes | None) -> str:
+    """The text of a value made by pack(); null gives ''."""
+    return zstandard.ZstdDecompressor().decompress(packed).decode() if packed is not None else ""
+
+
 @pandas_udf(DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """The share of samples in which two fingerprints agree; null if either is null."""

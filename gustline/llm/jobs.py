@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.benchmark_overlap import benchmark_passages
-from gustline.llm.edit_fingerprint import add_fingerprints, likeness, with_next
+from gustline.llm.edit_fingerprint import fingerprints, likeness, pack, unpack, with_next
 from gustline.llm.license_notices import license_notices
 from gustline.llm.page_text import extract_text
 from gustline.llm.quality_model import score, train
@@ -15,6 +19,7 @@ from gustline.llm.repeated_passages import repeated_passages
 from gustline.llm.similar_documents import similar_documents
 from gustline.llm.source_mix import mix_sources
 from gustline.llm.warc_archive import read_archives, write_archives
+from gustline.llm.words import slices
 from gustline.session import cut_lineage, new_work_dir
 
 
@@ -22,16 +27,27 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _overwritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fingerprints of each text, and of it with its last quarter overwritten by the beginning of the next."""
+    for whole in batches:
+        for batch in slices(whole, "packed", 2 << 20):
+            texts = [unpack(p) for p in batch.column("packed").to_pylist()]
+            following = [unpack(p) for p in batch.column("next_packed").to_pylist()]
+            edited = [t[:len(t) - len(t) // 4] + n[:len(t) // 4] for t, n in zip(texts, following)]
+            del following
+            columns = {
+                "doc_id": batch.column("doc_id"), "tie": batch.column("tie"), "n_chars": pa.array(map(len, texts), pa.int64()),
+                "edited_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string()),
+                "fingerprint": pa.array(fingerprints(texts), pa.string()), "edited_fingerprint": pa.array(fingerprints(edited), pa.string())}
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """How steady fingerprints are: each document's against that of its text with the last quarter overwritten by the next document's beginning, and against the next document's."""
-    tie = F.xxhash64("text")
-    rows = with_next(_table(spark, folder, "documents").select("doc_id", "text"), "text", "next_text", tie)
-    text = F.coalesce("text", F.lit(""))
-    size = F.char_length(text)
-    changed = F.floor(size / 4).cast("int")
-    edited = F.concat(text.substr(F.lit(1), size - changed), F.coalesce("next_text", F.lit("")).substr(F.lit(1), changed))
-    rows = rows.select("doc_id", size.cast("long").alias("n_chars"), tie.alias("tie"), "text", edited.alias("edited")).withColumn("edited_sha256", F.sha2("edited", 256))
-    prints = cut_lineage(add_fingerprints(rows, {"text": "fingerprint", "edited": "edited_fingerprint"}), "fingerprints")
+    packed = _table(spark, folder, "documents").select("doc_id", pack("text").alias("packed"), F.xxhash64("text").alias("tie"))
+    rows = with_next(packed, "packed", "next_packed", F.col("tie")).select("doc_id", "tie", "packed", "next_packed")
+    prints = cut_lineage(rows.mapInArrow(
+        _overwritten, "doc_id long, tie long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string"), "fingerprints")
     return with_next(prints, "fingerprint", "next_fingerprint", F.col("tie")).select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"), likeness("fingerprint", "next_fingerprint").alias("near_next"))
