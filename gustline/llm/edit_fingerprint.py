@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BinaryType, DoubleType
+from pyspark.sql.types import BinaryType, DoubleType, StringType
 
 from gustline.llm.components import component_of
 from gustline.llm.words import scramble, slices
@@ -122,6 +122,12 @@ def unpack(packed: bytes | None) -> str:
     return zstandard.ZstdDecompressor().decompress(packed).decode() if packed is not None else ""
 
 
+@pandas_udf(StringType())
+def unpacked(packed: pd.Series) -> pd.Series:
+    """The column of texts that pack() made; null stays null."""
+    return packed.map(unpack, na_action="ignore")
+
+
 @pandas_udf(DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """The share of samples in which two fingerprints agree; null if either is null."""

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.llm.edit_fingerprint import pack, unpacked
 from gustline.llm.hash_filter import filter_of, may_hold
 from gustline.llm.words import scramble, slices, words_of
 from gustline.session import cut_lineage
@@ -121,11 +122,16 @@ def _edited(lines: DataFrame, first: DataFrame) -> DataFrame:
         able, "line_hash").filter(F.struct("doc", "text_hash", "line_no") == F.col("at"))
     texts = cut_lineage(texts.dropDuplicates(["line_hash"]).select("line_hash", "at", "line"), "near-lines")
     kept = texts.select("line_hash", "at")
-    variants = cut_lineage(texts.select("line_hash", "line").mapInArrow(_variants, "line_hash long, variant long, place long").join(kept, "line_hash"), "variants")
+    variants = texts.select("line_hash", "line").mapInArrow(_variants, "line_hash long, variant long, place long")
+    variants = cut_lineage(variants.unionByName(kept.select("line_hash", F.col("line_hash").alias("variant"), F.lit(-1).cast("long").alias("place"))), "variants")
+    # Few variants are met twice: only their lines are looked at in order.
+    met = variants.groupBy("variant").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high")).filter("low <> high").select("variant")
+    near = cut_lineage(variants.join(met, "variant").join(kept, "line_hash"), "near-variants")
+    whole, shortened = near.filter("place < 0"), near.filter("place >= 0")
     earliest = F.min(F.struct("at", F.col("line_hash").alias("near"))).alias("best")
-    changed = variants.join(variants.groupBy("variant", "place").agg(earliest), ["variant", "place"]).select("line_hash", "at", "best")
-    longer = variants.join(kept.select(F.col("line_hash").alias("variant"), F.struct("at", F.col("line_hash").alias("near")).alias("best")), "variant").select("line_hash", "at", "best")
-    shorter = kept.join(variants.groupBy(F.col("variant").alias("line_hash")).agg(earliest), "line_hash").select("line_hash", "at", "best")
+    changed = shortened.join(shortened.groupBy("variant", "place").agg(earliest), ["variant", "place"]).select("line_hash", "at", "best")
+    longer = shortened.join(whole.groupBy("variant").agg(earliest), "variant").select("line_hash", "at", "best")
+    shorter = whole.join(shortened.groupBy("variant").agg(earliest), "variant").select("line_hash", "at", "best")
     found = changed.unionByName(longer).unionByName(shorter).filter("best.at < at").select("line_hash", "best.near").distinct()
     words = F.split(F.trim(F.regexp_replace(F.translate("line", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), r"[\x20\x09-\x0D]+", " ")), " ")
     return found.join(texts.select("line_hash", words.alias("a")), "line_hash").join(
@@ -150,11 +156,12 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     dropped = keyed.select("doc", "text_hash", "line_no", "line_hash").join(verdict, "line_hash").filter(
         F.col("edited").isNotNull() | (F.struct("doc", "text_hash", "line_no") != F.col("at")))
     dropped = dropped.groupBy("doc", "text_hash").agg(F.collect_set("line_no").alias("dropped"))
-    rows = documents.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.xxhash64("text").alias("text_hash"))
-    split = F.split("row.text", "\n")
+    rest = [c for c in documents.columns if c not in ("text", "n_lines", "n_dropped")]
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"), pack("text").alias("packed"), F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.xxhash64("text").alias("text_hash"))
+    split = F.split("whole", "\n")
     places = F.array_except(F.sequence(F.lit(0), F.size("split") - 1), "dropped")
-    kept = rows.join(dropped, ["doc", "text_hash"], "left").withColumn("split", split).withColumn(
-        "kept", F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(
+    kept = rows.join(dropped, ["doc", "text_hash"], "left").withColumn("whole", unpacked("packed")).withColumn("split", split).withColumn(
+        "kept", F.when(F.col("dropped").isNull(), F.col("whole")).otherwise(
             F.array_join(F.transform(places, lambda i: F.element_at("split", i + 1)), "\n")))
     return kept.select(
         *[F.col("kept").alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in documents.columns if c not in ("n_lines", "n_dropped")],
