@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gustline.llm.words import slices, words_of
 
 BITS = 16
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 1500
 _GRAMS = (3, 5)
 _FACTORS = np.random.default_rng(51).integers(0, 2**63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -68,7 +68,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary()), pa.array(shares, pa.binary())], ["label", "rows", "shares"])
 
 
-def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, width: int = 8, epochs: int = 4, rate: float = 4.0) -> QualityModel:
+def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, width: int = 8, epochs: int = 8, rate: float = 4.0) -> QualityModel:
     """Learn labels (doc_id, label 0 or 1) from documents (doc_id, text).
 
     At most sample_rows labelled documents, those whose doc_id hashes lowest, are
@@ -81,6 +81,7 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     rows = documents.select("doc_id", "text").join(F.broadcast(wanted), "doc_id").select("label", "text").mapInArrow(
         _count, "label int, rows binary, shares binary").toArrow()
     examples = sorted(zip(rows["rows"].to_pylist(), rows["shares"].to_pylist(), rows["label"].to_pylist()))
+    del rows
     examples = [(np.frombuffer(r, np.uint16), np.frombuffer(s, np.float32), y) for r, s, y in examples if r]
     ones = sum(y for _, _, y in examples)
     prior = float(np.log((ones + 0.5) / (len(examples) - ones + 0.5)))
