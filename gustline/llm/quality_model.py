@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,9 +81,10 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     wanted = wanted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     rows = documents.select("doc_id", "text").join(F.broadcast(wanted), "doc_id").select("label", "text").mapInArrow(
         _count, "label int, rows binary, shares binary").toArrow()
-    examples = sorted(zip(rows["rows"].to_pylist(), rows["shares"].to_pylist(), rows["label"].to_pylist()))
-    del rows
-    examples = [(np.frombuffer(r, np.uint16), np.frombuffer(s, np.float32), y) for r, s, y in examples if r]
+    # The features stay where Arrow received them: sorted by index and read in place.
+    order = pc.sort_indices(rows, [("rows", "ascending"), ("shares", "ascending"), ("label", "ascending")]).to_pylist()
+    found = [(rows["rows"][i].as_buffer(), rows["shares"][i].as_buffer(), rows["label"][i].as_py()) for i in order]
+    examples = [(np.frombuffer(r, np.uint16), np.frombuffer(s, np.float32), y) for r, s, y in found if r.size]
     ones = sum(y for _, _, y in examples)
     prior = float(np.log((ones + 0.5) / (len(examples) - ones + 0.5)))
     random = np.random.default_rng(5)
