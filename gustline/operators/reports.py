@@ -316,25 +316,34 @@ def risk_day_over_day(view: DataFrame) -> DataFrame:
 
 
 def top_city_per_region(view: DataFrame) -> DataFrame:
-    """Per (region, date): the riskiest row (ties: smaller city, then higher tmax)."""
-    # One row per (region, date, city) first, so the window holds one row per city.
+    """Per (region, date): the city with the highest score (ties: smaller name), and how many cities there are.
+
+    Both steps reduce before they shuffle, so no task sees all cities of a region."""
     per = view.groupBy("region", "forecast_date", "city").agg(F.max("risk_score").alias("risk_score"))
-    w = Window.partitionBy("region", "forecast_date").orderBy(F.col("risk_score").desc(), F.col("city"))
-    ranked = per.withColumns(
-        {"_r": F.row_number().over(w), "cities": F.count(F.lit(1)).over(Window.partitionBy("region", "forecast_date"))}
-    )
-    return ranked.where(F.col("_r") == 1).select("region", "forecast_date", "city", "risk_score",
-                                                 F.col("cities").cast("long").alias("cities"))
+    worst_first = F.struct(F.col("risk_score").isNull(), -F.col("risk_score"), F.col("city"))
+    top = per.groupBy("region", "forecast_date").agg(
+        F.min_by(F.struct("city", "risk_score"), worst_first).alias("_top"), F.count(F.lit(1)).alias("cities"))
+    return top.select("region", "forecast_date", "_top.city", "_top.risk_score", "cities")
 
 
 def region_city_rank(view: DataFrame) -> DataFrame:
+    """Each city's rank in its region by mean risk, highest first; equal means share a rank.
+
+    Cities are ranked within a tenth of a point of risk, then moved down by the
+    number of cities above it, so no task sorts a whole region."""
     per = view.groupBy("region", "city").agg(exact_mean("risk_score").alias("mean_risk"))
-    w = Window.partitionBy("region").orderBy(F.col("mean_risk").desc())
-    return per.select(
-        "region", "city", "mean_risk",
-        F.rank().over(w).cast("int").alias("rank"),
-        F.count(F.lit(1)).over(Window.partitionBy("region")).cast("long").alias("cities"),
+    per = per.withColumn("_step", F.coalesce(F.floor(F.col("mean_risk") * 10), F.lit(-1)))
+    steps = per.groupBy("region", "_step").agg(F.count(F.lit(1)).alias("_held"))
+    above = Window.partitionBy("region").orderBy(F.col("_step").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    steps = steps.select(
+        F.col("region").alias("_region"), F.col("_step").alias("_at"),
+        F.coalesce(F.sum("_held").over(above), F.lit(0)).alias("_above"),
+        F.sum("_held").over(Window.partitionBy("region")).alias("cities"),
     )
+    inside = F.rank().over(Window.partitionBy("region", "_step").orderBy(F.col("mean_risk").desc()))
+    ranked = per.withColumn("_inside", inside)
+    return ranked.join(steps, F.col("region").eqNullSafe(F.col("_region")) & (F.col("_step") == F.col("_at"))).select(
+        "region", "city", "mean_risk", (F.col("_above") + F.col("_inside")).cast("int").alias("rank"), "cities")
 
 
 def risk_histogram(view: DataFrame, width: int = 10) -> DataFrame:
