@@ -22,6 +22,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.llm.edit_fingerprint import pack, unpack
+
 SHARD_BYTES = 64 << 20
 FILE_BYTES = 256 << 20
 SHARED_BYTES = 1000
@@ -87,7 +89,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int, date
                 shard, number = row["shard"], 0
             if file is None:
                 file, number = _File(folder, f"pages-{shard:08d}-{number:05d}.warc.gz"), number + 1
-            file.add(warc_record(row["page_id"], row["url"], row["html"], row["refers_to"], date))
+            file.add(warc_record(row["page_id"], row["url"], unpack(row["packed"]), row["refers_to"], date))
     if file:
         yield file.finish()
 
@@ -102,15 +104,15 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     the same files; `date` is the records' WARC-Date.
     """
     payload = F.coalesce("html", F.lit(""))
-    rows = pages.select("page_id", "url", "html", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
+    rows = pages.select("page_id", "url", pack("html").alias("packed"), F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
     kept = rows.filter(F.col("size") >= SHARED_BYTES).groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
     span = rows.agg(F.min("page_id").alias("low"), F.max("page_id").alias("high"), F.sum("size").alias("total")).first()
     shards = max(1, -(-(span.total or 0) // shard_bytes))
     width = ((span.high or 0) - (span.low or 0)) // shards + 1
     shard = F.coalesce(F.floor((F.col("page_id") - F.lit(span.low or 0)) / F.lit(width)), F.lit(0)).cast("long")
     placed = rows.join(kept, "digest", "left").select(
-        shard.alias("shard"), "page_id", "url", "html", F.when(F.col("page_id").eqNullSafe(F.col("kept")), None).otherwise(F.col("kept")).alias("refers_to"))
-    written = placed.repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "url", F.xxhash64("html")).mapInArrow(
+        shard.alias("shard"), "page_id", "url", "packed", "digest", F.when(F.col("page_id").eqNullSafe(F.col("kept")), None).otherwise(F.col("kept")).alias("refers_to"))
+    written = placed.repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "url", "digest").mapInArrow(
         partial(_write, folder=folder, file_bytes=file_bytes, date=date), "file string, bytes long, records long, sha1 string")
     written.write.parquet(f"{folder}/manifest")
 
