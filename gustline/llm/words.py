@@ -1,8 +1,8 @@
 """Words and word shingles of many texts at once, as hashed numpy arrays.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form
-feed and carriage return, with A-Z lowered.  Texts are handled in slices of a
-few megabytes, so memory in a task does not grow with its partition.
+feed and carriage return, with A-Z lowered.  Texts are handled in slices of
+half a megabyte, so memory in a task does not grow with its partition.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
