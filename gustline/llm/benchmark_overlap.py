@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.llm.hash_filter import filter_of, may_hold
-from gustline.llm.words import shingles_of, slices, words_of
+from gustline.llm.words import in_small_batches, shingles_of, slices, words_of
 from gustline.session import cut_lineage
 
 SEED_WORDS = 3
@@ -116,7 +116,7 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, least_score:
     items = cut_lineage(benchmark.select("item_id", "text").mapInArrow(_seeds, "item_id long, words array<long>, seeds array<long>"), "items")
     seeds = items.select("item_id", F.posexplode("seeds").alias("item_place", "seed"))
     known = filter_of(seeds.select(F.col("seed").alias("hash")))
-    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    texts = in_small_batches(documents).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     hits = cut_lineage(texts.mapInArrow(partial(_hits, known=known), "doc_id long, text_hash long, seed long, doc_place long").join(
         seeds.select("seed").distinct(), "seed", "left_semi"), "seed-hits")
     counted = seeds.join(hits.groupBy("seed").agg(F.count("*").alias("held_by")), "seed")

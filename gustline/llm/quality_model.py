@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.llm.words import slices, words_of
+from gustline.llm.words import in_small_batches, slices, words_of
 
 BITS = 16
 SAMPLE_ROWS = 1500
@@ -79,7 +79,7 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     """
     wanted = labels.filter("label is not null and doc_id is not null").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     wanted = wanted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    rows = documents.select("doc_id", "text").join(F.broadcast(wanted), "doc_id").select("label", "text").mapInArrow(
+    rows = in_small_batches(documents).select("doc_id", "text").join(F.broadcast(wanted), "doc_id").select("label", "text").mapInArrow(
         _count, "label int, rows binary, shares binary").toArrow()
     # The features stay where Arrow received them: sorted by index and read in place.
     order = pc.sort_indices(rows, [("rows", "ascending"), ("shares", "ascending"), ("label", "ascending")]).to_pylist()
@@ -127,6 +127,6 @@ def score(documents: DataFrame, model: QualityModel) -> DataFrame:
     A null or empty text has no features and gets the model's bias alone.  All other
     columns pass through, but for an earlier score, which is replaced.
     """
-    kept = documents.drop("score")
+    kept = in_small_batches(documents).drop("score")
     rows = kept.select(F.col("text"), F.struct("*").alias("row"))
     return rows.mapInArrow(partial(_score, model=model), f"row {kept.schema.simpleString()}, score double").select("row.*", "score")

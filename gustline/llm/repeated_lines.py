@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gustline.llm.edit_fingerprint import pack, unpacked
 from gustline.llm.hash_filter import filter_of, may_hold
-from gustline.llm.words import scramble, slices, words_of
+from gustline.llm.words import in_small_batches, scramble, slices, words_of
 from gustline.session import cut_lineage
 
 EDITABLE_WORDS = 8
@@ -148,7 +148,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     whole count as one document, so each keeps its first lines.  All other columns
     pass through, but for n_lines and n_dropped, which are made anew.
     """
-    lines = _lines(documents)
+    lines = _lines(in_small_batches(documents))
     keyed = cut_lineage(lines.mapInArrow(_line_keys, "doc long, text_hash long, line_no int, line_hash long, n_words long, " + ", ".join(f"{h} long" for h in _HALVES)), "lines")
     first = cut_lineage(keyed.groupBy("line_hash").agg(
         F.min(F.struct("doc", "text_hash", "line_no")).alias("at"), F.min("n_words").alias("n_words"), *[F.min(h).alias(h) for h in _HALVES]), "first-lines")

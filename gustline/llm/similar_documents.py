@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.components import component_of
-from gustline.llm.words import scramble, shingles_of, slices, words_of
+from gustline.llm.words import in_small_batches, scramble, shingles_of, slices, words_of
 from gustline.session import cut_lineage
 
 BANDS, ROWS = 32, 4
@@ -107,7 +107,7 @@ def _regions(sets: DataFrame, near: DataFrame, size_limit: int) -> DataFrame:
 
 def _labelled(documents: DataFrame, size: int, percent: int, region_shingles: int) -> DataFrame:
     """(doc_id, text_hash, n_shingles, component) for every row; equal components are linked, null has no shingles."""
-    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    texts = in_small_batches(documents).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = cut_lineage(texts.mapInArrow(partial(_sign, size=size), "doc_id long, text_hash long, n_shingles long, set_id long, bands array<long>"), "signed")
     bands = signed.select("set_id", F.explode("bands").alias("band"))
     hubs = bands.groupBy("band").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).filter("hub <> last").drop("last")

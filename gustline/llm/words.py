@@ -13,8 +13,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 512 << 10
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -43,6 +45,13 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """texts, with its session set to hand rows to Python four megabytes at a time unless it has a limit of its own."""
+    conf = texts.sparkSession.conf
+    conf.set(_BATCH_LIMIT, conf.get(_BATCH_LIMIT, "4m"))
+    return texts
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about `limit` bytes of text, one row at least."""
     total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
