@@ -1,8 +1,9 @@
 """Passages of training documents that copy, edit or paraphrase benchmark items.
 
-Three-word runs of the items are looked up in all documents.  An item's rarer half
-of these seeds, counted over the documents, points to places in documents, and
-Smith-Waterman alignment of the words there scores how much of the item is present.
+Three-word runs of the items are looked up in all documents.  Every one found, however
+common, points to a place in a document, and Smith-Waterman alignment of the words there
+scores how much of the item is present.  Places that lack too many of the item's words
+to reach the least score are not aligned.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.hash_filter import filter_of, may_hold
@@ -95,6 +96,8 @@ def _score(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Recor
                     item = np.array(place["words"], np.int64).view(np.uint64)
                     start = max(place["place"] * PLACE_WORDS - SLACK_WORDS, 0)
                     passage = text[start:(place["place"] + 1) * PLACE_WORDS + len(item) * 5 // 4 + SLACK_WORDS]
+                    if np.isin(item, passage).sum() < least * len(item):  # no alignment matches more words than these
+                        continue
                     (best,), (first,), (last,) = _align(item, passage[None])
                     if best >= least * len(item):
                         rows.append((doc, batch.column("text_hash")[i].as_py(), place["item_id"], float(best) / len(item), start + int(first), start + int(last)))
@@ -119,11 +122,8 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, least_score:
     texts = in_small_batches(documents).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     hits = cut_lineage(texts.mapInArrow(partial(_hits, known=known), "doc_id long, text_hash long, seed long, doc_place long").join(
         seeds.select("seed").distinct(), "seed", "left_semi"), "seed-hits")
-    counted = seeds.join(hits.groupBy("seed").agg(F.count("*").alias("held_by")), "seed")
-    rarer = F.percentile_approx("held_by", 0.5).over(Window.partitionBy("item_id"))
-    rare = counted.withColumn("usual", rarer).filter("held_by <= usual").select("item_id", "item_place", "seed")
     place = F.floor(F.greatest(F.col("doc_place") - F.col("item_place"), F.lit(0)) / PLACE_WORDS).alias("place")
-    places = hits.join(rare, "seed").select("doc_id", "text_hash", "item_id", place).distinct().join(items.select("item_id", "words"), "item_id")
+    places = hits.join(seeds, "seed").select("doc_id", "text_hash", "item_id", place).distinct().join(items.select("item_id", "words"), "item_id")
     places = places.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.collect_list(F.struct("item_id", "place", "words")).alias("places"))
     found = texts.join(places, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).select("doc_id", "text_hash", "text", "places")
     scored = found.mapInArrow(partial(_score, least=least_score), "doc_id long, text_hash long, item_id long, score double, first_word long, end_word long")
