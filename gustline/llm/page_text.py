@@ -1,7 +1,8 @@
 """The main text of web pages, found by composite text density.
 
 Every block element's density is its characters per tag, lowered where much of it
-is link text.  The subtree whose children's densities sum highest holds the text.
+is link text.  The subtree whose children's densities sum highest holds the text, and
+blocks elsewhere that are as dense as the way to it hold more of it.
 Elements that name themselves as menus, adverts, forms, comments and the like are
 taken out first, so that long ones cannot win.
 """
@@ -30,17 +31,19 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
            "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "img", "wbr"}
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "main", "body"}
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "begin", "end", "chars", "link_chars", "tags", "link_tags", "aside", "density", "total")
+    __slots__ = ("tag", "parent", "children", "begin", "end", "chars", "link_chars", "tags", "link_tags", "aside", "density", "total", "own", "best")
 
     def __init__(self, tag: str, parent: _Node | None, begin: int, aside: bool) -> None:
         self.tag, self.parent, self.begin, self.end, self.aside = tag, parent, begin, begin, aside
         self.children: list[_Node] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
+        self.own, self.best = (0, 0, 0, 0), self
 
 
 def _parse(html: str) -> tuple[_Node, list[str | None]]:
@@ -133,6 +136,60 @@ def _spare_wrappers(root: _Node) -> None:
             holds.add(id(node.parent))
 
 
+def _density(chars: int, link_chars: int, tags: int, link_tags: int, share: float) -> float:
+    """Characters per tag, lowered by links; share is the part of the whole page's characters that links hold."""
+    if not chars:
+        return 0.0
+    tags, linked = max(tags, 1), max(link_chars, 1)
+    base = log(chars * link_chars / max(chars - link_chars, 1) + share * chars + e)
+    return chars / tags * max(log(max(chars / linked * tags / max(link_tags, 1), 1)) / max(log(base + 1), 1e-9), 0)
+
+
+def _dense_parts(root: _Node, path: list[_Node], share: float) -> tuple[list[_Node], list[_Node]]:
+    """From the root down: the best subtree of each block as dense as the path, and the blocks around them whose own loose text is.
+
+    Density grows with a block's size, so unlinked characters per tag will do as well:
+    a text's shorter part is not less a part of it.
+    """
+    def unlinked(chars: int, link_chars: int, tags: int, link_tags: int) -> float:
+        return (chars - link_chars) / max(tags, 1)
+
+    def dense(*counts: int) -> bool:
+        return _density(*counts, share) >= least or unlinked(*counts) >= least_unlinked
+
+    least = min(n.density for n in path)
+    least_unlinked = min(unlinked(n.chars, n.link_chars, n.tags, n.link_tags) for n in path)
+    parts, loose, held, todo = [], [], set(), [root]
+    while todo:
+        node = todo.pop()
+        if id(node) in held or not dense(node.chars, node.link_chars, node.tags, node.link_tags):
+            continue
+        if id(node.best) not in held:
+            held.add(id(node.best))
+            parts.append(node.best)
+        if node.best is not node:
+            if node.own[0] and dense(*node.own):
+                loose.append(node)
+            todo += [c for c in node.children if not c.aside]
+    return parts, loose
+
+
+def _mark_headings(nodes: list[_Node], pieces: list[str | None], marks: bytearray) -> None:
+    """Mark the headings right before marked text, and the titles anywhere before it if it has none of its own."""
+    passed = bytearray(b"\1") * len(pieces)  # what may stand between a heading and its text
+    for node in nodes:
+        at = node.begin
+        for child in [*node.children, None]:
+            for k in range(at, child.begin if child else node.end):
+                passed[k] = not (pieces[k] or "").strip()
+            at = child.end if child else at
+    titled = any(n.tag == "h1" and any(marks[n.begin:n.end]) for n in nodes)
+    for node in reversed([n for n in nodes if n.tag in _HEADINGS and n.chars]):
+        following = passed.find(0, node.end)
+        if following >= 0 and marks[following] or node.tag == "h1" and not titled and marks.find(1, node.end) >= 0:
+            marks[node.begin:node.end] = b"\1" * (node.end - node.begin)
+
+
 def main_text(html: str | None) -> str:
     """The main text of one page: its blocks in page order, one space between them; '' if there is none."""
     if not html:
@@ -141,37 +198,41 @@ def main_text(html: str | None) -> str:
     _spare_wrappers(root)
     nodes = _in_order(root)
     for node in reversed(nodes):
+        node.own = node.chars, node.link_chars, node.tags - len(node.children), node.link_tags
         for child in node.children:
             if not child.aside:
                 for field in ("chars", "link_chars", "tags", "link_tags"):
                     setattr(node, field, getattr(node, field) + getattr(child, field))
     share = root.link_chars / max(root.chars, 1)
     for node in reversed(nodes):
-        chars, tags, linked = node.chars, max(node.tags, 1), max(node.link_chars, 1)
-        base = log(chars * node.link_chars / max(chars - node.link_chars, 1) + share * chars + e)
-        node.density = chars / tags * max(log(max(chars / linked * tags / max(node.link_tags, 1), 1)) / max(log(base + 1), 1e-9), 0) if chars else 0.0
-        node.total = sum(c.density for c in node.children if not c.aside) or node.density
-    best = max(nodes, key=lambda n: n.total)
-    path = [best]
+        inner = [c for c in node.children if not c.aside]
+        node.density = _density(node.chars, node.link_chars, node.tags, node.link_tags, share)
+        node.total = sum(c.density for c in inner) or node.density
+        node.best = max([node, *(c.best for c in inner)], key=lambda n: n.total)
+    path = [root.best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    least = min(n.density for n in path)
     articles = [n for n in path if n.tag in ("article", "main")]
-    chosen = [articles[0]] if articles else [best]
     if articles:  # further articles as dense as the way to the best one are parts of the same text
+        least = min(n.density for n in path)
         chosen = [n for n in articles[0].parent.children if n is articles[0] or n.tag == articles[0].tag and not n.aside and n.density >= least]
-    out: list[str] = []
-    for top in chosen:
-        skipped = sorted((c.begin, c.end) for n in _in_order(top) for c in n.children if c.aside)
-        block, at = [], top.begin
-        for begin, end in [*skipped, (top.end, top.end)]:
-            for piece in [*pieces[at:begin], None]:
-                if piece is not None:
-                    block.append(piece)
-                elif block:
-                    out += " ".join("".join(block).split()),
-                    block = []
-            at = end
+        loose = []
+    else:
+        chosen, loose = _dense_parts(root, path, share)
+    marks = bytearray(len(pieces))
+    for top, holes in [*((n, [c for m in _in_order(n) for c in m.children if c.aside]) for n in chosen), *((n, n.children) for n in loose)]:
+        held = marks[top.begin:top.end]
+        marks[top.begin:top.end] = b"\1" * len(held)
+        for hole in holes:
+            marks[hole.begin:hole.end] = held[hole.begin - top.begin:hole.end - top.begin]
+    _mark_headings(nodes, pieces, marks)
+    out, block = [], []
+    for piece, marked in zip([*pieces, None], [*marks, 0]):
+        if marked and piece is not None:
+            block.append(piece)
+        elif block:
+            out.append(" ".join("".join(block).split()))
+            block = []
     return " ".join(filter(None, out))
 
 

@@ -20,6 +20,16 @@ def test_main_text_leaves_out_the_frame():
     assert main_text(page.replace("article", "div")) == f"Title {TEXT}"
 
 
+def test_text_split_over_blocks_stays_whole():
+    paragraphs = [f"Paragraph {i} has quite some words in it, as many as any other one on this page." for i in range(15)]
+    first, second = ("".join(f"<p>{p}</p>" for p in part) for part in (paragraphs[:10], paragraphs[10:]))
+    links = "<ul>" + '<li><a href="/">Elsewhere</a></li>' * 9 + "</ul>"
+    page = f"<body><h1>The title</h1><div>{first}</div><h3>Popular</h3>{links}<h2>More</h2><div>{second}</div>{links}</body>"
+    assert main_text(page) == " ".join(["The title", *paragraphs[:10], "More", *paragraphs[10:]])
+    assert main_text(f"<body><h1>The title</h1><div>{first}</div><div>{second}</div></body>") == " ".join(["The title", *paragraphs])
+    assert main_text(f"<body><div>{first}</div>{paragraphs[10]}<div>{second}</div></body>") == " ".join([*paragraphs[:11], *paragraphs[10:]])
+
+
 def test_odd_pages():
     assert [main_text(h) for h in (None, "", "<p", "<!-- only", "<html></html>")] == [""] * 5
     assert main_text("plain words") == "plain words"
