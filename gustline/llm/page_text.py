@@ -4,7 +4,8 @@ Every block element's density is its characters per tag, lowered where much of i
 is link text.  The subtree whose children's densities sum highest holds the text, and
 blocks elsewhere that are as dense as the way to it hold more of it.
 Elements that name themselves as menus, adverts, forms, comments and the like are
-taken out first, so that long ones cannot win.
+taken out first, so that long ones cannot win.  Within the text itself only those
+whose whole name says so are; "related-work" may be a part of it.
 """
 
 from __future__ import annotations
@@ -20,11 +21,17 @@ from pyspark.sql import DataFrame
 from gustline.llm.words import slices
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|</?[a-zA-Z][^>]*(?:>|\Z)""", re.S)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.I)
-#: Words in an element's class, id or role that say it is not part of the article.
+_NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.I)
+#: Words in an element's class, id or role that hint that it is not part of the article.
 _ASIDE = re.compile(
-    r"(?<![a-z])(?<!with-)(?<!has-)(?<!no-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|sidebars?|side|breadcrumbs?|footer|header|masthead|cookies?|"
+    r"(?<![a-z])(?<!with-)(?<!has-)(?<!no-)(?<!entry-)(?<!post-)(?<!article-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|sidebars?|side|breadcrumbs?|footer|header|masthead|cookies?|"
     r"consent|gdpr|notices?|alert|popup|modal|newsletter|subscribe|social|share|sharing|comments?|replies|disqus|related|recommended|widget|login|search)(?![a-z])", re.I)
+_WORDS = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|nav|navbar|navigation|menus?|sidebars?|breadcrumbs?|footer|masthead|cookies?|consent|gdpr|popup|modal|"
+          r"newsletter|subscribe|social|share|sharing|comments?|replies|disqus|related|recommended|widgets?|login|search)")
+_FILLERS = (r"(?:site|page|entry|posts?|articles?|stories|links?|buttons?|icons?|media|lists?|box|bar|form|signup|section|area|wrap|wrapper|container|column|col|block|slot|unit|"
+            r"banner|notice|alert|header|title|top|bottom|left|right|main|inner|[0-9]+)")
+#: Names made up of such words and of words for parts of a page, which leave no doubt.
+_WHOLE = re.compile(rf"(?:{_FILLERS}[-_]+)*{_WORDS}(?:[-_]+(?:{_WORDS}|{_FILLERS}))*", re.I)
 _REMOVED = {"nav", "footer", "aside", "form", "button", "select", "dialog", "iframe", "object", "svg", "noscript", "template", "head", "menu"}
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -35,21 +42,40 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "main", "body"}
 
 
+def _stands_aside(tag: str, attributes: str, inside: bool) -> int:
+    """2 if an element's tag or a whole name says it is no part of the text, 1 if a word in its names hints at it, or else 0.
+
+    Hints do not count inside an article.  Ids of headings and of an article's sections are made from their words and say nothing.
+    """
+    if tag in _REMOVED:
+        return 2
+    titles = tag in _HEADINGS or tag == "section" and inside
+    names = [(m[1].lower(), m[2].strip("\"'")) for m in _NAMES.finditer(attributes)] if attributes else []
+    names = [(kind, name) for kind, name in names if kind != "id" or not titles]
+    if any(_WHOLE.fullmatch(n) for _, name in names for n in name.split()):
+        return 2
+    if inside or tag in _HEADINGS:
+        return 0
+    own_header = any(re.search(r"(?:entry|post|article)-header", name, re.I) for _, name in names)
+    return int(tag == "header" and not own_header or any(_ASIDE.search(name) for kind, name in names if kind != "id" or tag != "section"))
+
+
 class _Node:
-    __slots__ = ("tag", "parent", "children", "begin", "end", "chars", "link_chars", "tags", "link_tags", "aside", "density", "total", "own", "best")
+    __slots__ = ("tag", "parent", "children", "begin", "end", "chars", "link_chars", "tags", "link_tags", "aside", "density", "total", "own", "best", "inside")
 
-    def __init__(self, tag: str, parent: _Node | None, begin: int, aside: bool) -> None:
+    def __init__(self, tag: str, parent: _Node | None, begin: int, aside: int) -> None:
         self.tag, self.parent, self.begin, self.end, self.aside = tag, parent, begin, begin, aside
         self.children: list[_Node] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
         self.own, self.best = (0, 0, 0, 0), self
+        self.inside = tag in ("article", "main") or parent is not None and parent.inside
 
 
 def _parse(html: str) -> tuple[_Node, list[str | None]]:
     """The tree of block elements, and the page's text pieces with None where a block begins or ends."""
     pieces: list[str | None] = []
-    root = node = _Node("html", None, 0, False)
+    root = node = _Node("html", None, 0, 0)
     links, at, size = 0, 0, len(html)
 
     def close(upto: _Node) -> _Node:
@@ -96,13 +122,8 @@ def _parse(html: str) -> tuple[_Node, list[str | None]]:
         if above and above is not root and above.tag in closing:
             close(above)
         if not ends and tag not in ("html", "body"):
-            named = " ".join(m[1] for m in _NAMES.finditer(found[3])) if found[3] else ""
-            aside = tag in _REMOVED or bool(named and _ASIDE.search(named))
-            inside, up = False, node
-            while tag == "header" and up:
-                inside, up = inside or up.tag in ("article", "main"), up.parent
             pieces.append(None)
-            child = _Node(tag, node, len(pieces), aside or tag == "header" and not inside)
+            child = _Node(tag, node, len(pieces), _stands_aside(tag, found[3], node.inside))
             node.children.append(child)
             node = child
     while node is not root:
@@ -131,7 +152,7 @@ def _spare_wrappers(root: _Node) -> None:
     holds = set()
     for node in reversed(order):
         if id(node) in holds and node.tag not in _REMOVED:
-            node.aside = False
+            node.aside = 0
         if node.parent and (id(node) in holds or node.tag in ("article", "main") and not node.aside):
             holds.add(id(node.parent))
 
@@ -219,13 +240,18 @@ def main_text(html: str | None) -> str:
         loose = []
     else:
         chosen, loose = _dense_parts(root, path, share)
+        todo = [c for n in chosen if n is not root for c in n.children]
+        while todo:  # hints do not count inside the text found either
+            node = todo.pop()
+            node.aside = 0 if node.aside == 1 else node.aside
+            todo += [] if node.aside else node.children
     marks = bytearray(len(pieces))
     for top, holes in [*((n, [c for m in _in_order(n) for c in m.children if c.aside]) for n in chosen), *((n, n.children) for n in loose)]:
         held = marks[top.begin:top.end]
         marks[top.begin:top.end] = b"\1" * len(held)
         for hole in holes:
             marks[hole.begin:hole.end] = held[hole.begin - top.begin:hole.end - top.begin]
-    _mark_headings(nodes, pieces, marks)
+    _mark_headings(_in_order(root), pieces, marks)
     out, block = [], []
     for piece, marked in zip([*pieces, None], [*marks, 0]):
         if marked and piece is not None:

@@ -30,6 +30,17 @@ def test_text_split_over_blocks_stays_whole():
     assert main_text(f"<body><div>{first}</div>{paragraphs[10]}<div>{second}</div></body>") == " ".join([*paragraphs[:11], *paragraphs[10:]])
 
 
+def test_names_within_the_text_take_nothing_from_it():
+    inner = (f'<header class="entry-header"><h1>Title</h1></header>{BODY}<h2 id="social-history">Social history</h2>{BODY}'
+             f'<section id="related-work"><h2 id="search">Search</h2>{BODY}</section><div class="alert-levels">{BODY}</div>')
+    around = '<div class="related-posts"><p>Read this too</p></div><div class="share"><p>Tell others</p></div><div id="comments"><p>Nice one</p></div>'
+    text = f"Title {TEXT} Social history {TEXT} Search {TEXT} {TEXT}"
+    for tag in ("article", "main", "div"):
+        assert main_text(f'<body><header class="site-header"><h1>Site</h1></header><{tag}>{inner}{around}</{tag}></body>') == text
+    parted = f'<body><div><header class="entry-header"><h1>Title</h1></header><div>{BODY}</div></div></body>'
+    assert main_text(parted) == f"Title {TEXT}"
+
+
 def test_odd_pages():
     assert [main_text(h) for h in (None, "", "<p", "<!-- only", "<html></html>")] == [""] * 5
     assert main_text("plain words") == "plain words"
