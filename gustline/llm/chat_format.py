@@ -45,12 +45,15 @@ class Template:
 
     def read(self, written: Column) -> Column:
         """The turns (role, text) of a written conversation; null if it does not follow the grammar."""
-        parts = F.split(written, self._any(slice(None)), -1)
-        places = F.sequence(F.lit(1), F.size(parts) - 1, F.lit(3))
-        turns = F.transform(places, lambda i: F.struct(
-            self.unescape(F.get(parts, i)).alias("role"), self.unescape(F.get(parts, i + 1)).alias("text")))
-        between = F.filter(parts, lambda _, i: i % 3 == 0)
-        return F.when((F.size(parts) > 1) & (F.size(parts) % 3 == 1) & (F.array_max(between) == ""), turns)
+        def turns_of(parts: Column) -> Column:
+            places = F.sequence(F.lit(1), F.size(parts) - 1, F.lit(3))
+            turns = F.transform(places, lambda i: F.struct(
+                self.unescape(F.get(parts, i)).alias("role"), self.unescape(F.get(parts, i + 1)).alias("text")))
+            between = F.filter(parts, lambda _, i: i % 3 == 0)
+            return F.when((F.size(parts) > 1) & (F.size(parts) % 3 == 1) & (F.array_max(between) == ""), turns)
+
+        # An argument of transform is split once; an expression named in its function would be for every turn.
+        return F.get(F.transform(F.array(F.split(written, self._any(slice(None)), -1)), turns_of), F.lit(0))
 
     def fit(self, role: Column, text: Column) -> Column:
         """The turn (role, text) with as much escaped as it takes to read it back unchanged."""
