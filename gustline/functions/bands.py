@@ -53,20 +53,23 @@ def round2_exact(x: Column) -> Column:
     return F.call_function("format_number", x, F.lit("0.00")).try_cast("double")
 
 
-def risk_score(rain: Column | str, wind: Column | str, tmax: Column | str, tmin: Column | str) -> Column:
+def risk_score(rain: Column | str, wind: Column | str, tmax: Column | str, tmin: Column | str,
+               weights: tuple = (C.RAIN_WEIGHT, C.WIND_WEIGHT, C.TEMP_WEIGHT),
+               limits: tuple = (C.RAIN_CAP_MM, C.WIND_CAP_KMH, C.TEMP_DEVIATION_CAP_C)) -> Column:
     """Weighted 0-100 risk: 37.5% rain (capped at 50 mm), 37.5% wind (capped at
-    75 km/h), 25% temperature deviation from 21.5 C (capped at 20 C).
+    75 km/h), 25% temperature deviation from 21.5 C (capped at 20 C), unless other
+    weights and limits are given in this order.
 
     A NULL tmin is ignored (the deviation uses tmax alone); a NULL rain, wind or
     tmax gives a NULL score.
     """
     r, w, hi, lo = _col(rain), _col(wind), _col(tmax), _col(tmin)
-    rain_part = F.least(r / F.lit(C.RAIN_CAP_MM), F.lit(1.0))
-    wind_part = F.least(w / F.lit(C.WIND_CAP_KMH), F.lit(1.0))
+    rain_part = F.least(r / F.lit(float(limits[0])), F.lit(1.0))
+    wind_part = F.least(w / F.lit(float(limits[1])), F.lit(1.0))
     dev = F.greatest(F.abs(hi - F.lit(C.COMFORT_TEMP_C)), F.abs(lo - F.lit(C.COMFORT_TEMP_C)))
-    temp_part = F.least(dev / F.lit(C.TEMP_DEVIATION_CAP_C), F.lit(1.0))
+    temp_part = F.least(dev / F.lit(float(limits[2])), F.lit(1.0))
     raw = (
-        F.lit(C.RAIN_WEIGHT) * rain_part + F.lit(C.WIND_WEIGHT) * wind_part + F.lit(C.TEMP_WEIGHT) * temp_part
+        F.lit(float(weights[0])) * rain_part + F.lit(float(weights[1])) * wind_part + F.lit(float(weights[2])) * temp_part
     ) * F.lit(100.0)
     return F.when(r.isNull() | w.isNull() | hi.isNull(), F.lit(None).cast("double")).otherwise(round2_exact(raw))
 

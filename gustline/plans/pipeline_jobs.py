@@ -8,8 +8,11 @@ written table is the job's product and cuts the lineage for whatever reads it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from gustline import schemas
 from gustline.operators import fetches as FX
@@ -18,6 +21,9 @@ from gustline.operators.payloads import explode_parsed
 from gustline.operators.revisions import forecast_lead_drift as _lead_drift
 from gustline.operators.revisions import forecast_revisions as _revisions
 from gustline.plans.layers import Layers
+from gustline.plans.loads import RunLayers
+from gustline.plans.refresh import first_of_latest_run
+from gustline.plans.refresh import refresh_layers as update_layers
 from gustline.session import new_work_dir
 from gustline.sources.layers_io import read_runs, write_runs
 from gustline.sources.tables import read_fetches, read_locations
@@ -129,3 +135,22 @@ def silver_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spark.read.options(**CSV_OPTIONS).schema(schemas.SILVER).csv(path).select(*schemas.SILVER.fieldNames())
     )
+
+
+def refresh_layers(spark: SparkSession, folder: str, since: int | None = None) -> DataFrame:
+    """Store the layers of all that landed before `since` (default: the latest run's first fetch), bring them
+    up to date with the rest, and tell of each run rewritten what its layers hold."""
+    fetches = read_fetches(spark, folder)
+    since = first_of_latest_run(fetches) if since is None else since
+    layers = RunLayers(spark, new_work_dir(spark, "layers"))
+    update_layers(fetches.where(F.col("src_seq") < since), layers)
+    before = {r: i["status"] for r, i in layers.runs().items()}
+    changed = update_layers(fetches, layers)
+    after = layers.runs()
+    out = spark.createDataFrame([(dt.date.fromisoformat(r), before.get(r), after[r]["status"]) for r in changed],
+                                "run_date date, status_before string, status_after string")
+    held = {"bronze": "bronze", "failures": "failed", "silver": "silver", "gold": "gold", "quarantine": "quarantined"}
+    for layer, name in held.items():
+        rows = layers.read(layer, StructType([StructField("run_date", DateType())])).groupBy("run_date").agg(F.count(F.lit(1)).alias(name))
+        out = out.join(rows, "run_date", "left")
+    return out.select("run_date", "status_before", "status_after", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in held.values()])

@@ -14,7 +14,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline import config as C
+from gustline.operators import dashboard as D
 from gustline.operators import reports as R
+from gustline.session import cut_lineage, new_work_dir
 from gustline.sources.tables import read_warehouse
 
 
@@ -202,3 +204,21 @@ def stale_cities(spark: SparkSession, folder: str, as_of: date | None = None, da
     """Cities whose newest forecast lags as_of (by default the newest of all) by more than `days`."""
     regions, cities, facts = read_warehouse(spark, folder)
     return R.stale_cities(facts, cities, regions, as_of, days)
+
+
+def dashboard_pages(spark: SparkSession, folder: str, min_risk: float = 0, k: int = 5, threshold: float = C.ALERT_THRESHOLD) -> DataFrame:
+    """All dashboard pages from one state of the warehouse: returns their figures and writes the other parts, by page."""
+    figures, _ = write_dashboard(spark, folder, new_work_dir(spark, "dashboard"), min_risk, k, threshold)
+    return figures
+
+
+def write_dashboard(spark: SparkSession, folder: str, out: str, min_risk: float = 0, k: int = 5,
+                    threshold: float = C.ALERT_THRESHOLD) -> tuple[DataFrame, list[str]]:
+    """Write every part of all pages under `out`, each partitioned by page; returns the figures and the parts' names."""
+    whole = cut_lineage(view(spark, folder), "view")  # later loads change none of the pages
+    rows = D.page_rows(whole, min_risk)
+    parts = {"figures": D.page_figures(D.page_names(whole), rows, k), **D.page_parts(rows, threshold)}
+    for name, part in parts.items():
+        part.hint("rebalance", "page").write.partitionBy("page").parquet(f"{out}/{name}")
+    figures = spark.read.schema(parts["figures"].schema).parquet(f"{out}/figures")
+    return figures.select("page", "section", "position", "label", "value"), list(parts)

@@ -39,3 +39,10 @@ def stream_silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     S.refresh_layers(S.fetch_stream(spark, _source(folder)), f"{work}/landed", f"{work}/silver", f"{work}/gold",
                      f"{work}/_checkpoint")
     return spark.read.schema(schemas.GOLD).parquet(f"{work}/gold").select(*schemas.GOLD.fieldNames())
+
+
+def stream_alert_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every move of a city-day's newest forecast into another risk band."""
+    work = new_work_dir(spark, "stream-alerts")
+    S.alert_changes(S.fetch_stream(spark, _source(folder)), f"{work}/changes", f"{work}/_checkpoint")
+    return spark.read.schema(S.ALERT_CHANGE).parquet(f"{work}/changes")

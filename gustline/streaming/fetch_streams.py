@@ -14,20 +14,27 @@ what has landed, then stops; calling again resumes from the checkpoint).
   a window is its value.
 * latest_forecast: per (city, forecast_date) the entry of the newest fetch, as a
   streaming max_by aggregation (repeats can't change a maximum).
+* alert_changes: a row whenever the newest forecast of a city and date moves into
+  another risk band, from keyed state that remembers the last one.
 * refresh_layers: after each micro-batch, recompute silver and gold of the runs
   it touched from everything landed so far, replacing those runs' partitions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline import schemas
 from gustline.config import METRICS
 from gustline.operators.fetches import BRONZE_COLUMNS, is_success
-from gustline.functions.bands import fetch_failure_kind
+from gustline.functions.bands import fetch_failure_kind, risk_band, risk_score
 from gustline.operators.payloads import explode_parsed, parse_payloads
+from gustline.operators.quality import row_rule_passes
 
 
 def fetch_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -137,6 +144,43 @@ def read_latest_forecast(spark: SparkSession, log_path: str) -> DataFrame:
     return best.select("city", "forecast_date", *[F.col("v").getField(c).alias(c) for c in LATEST_VALUES])
 
 
+ALERT_CHANGE = ("city string, forecast_date date, src_seq long, fetched_at timestamp_ntz, "
+                "old_band string, new_band string, risk_score double")
+
+
+def _band_changes(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Changes of one city and date; state holds the last src_seq seen, the newest fetch taken and its band."""
+    seen, newest, band = state.get if state.exists else (-1, -(1 << 63), "low")
+    changes = []
+    for r in pd.concat(list(batches)).sort_values(["src_seq", "pos"]).itertuples(index=False):
+        if r.src_seq <= seen:
+            continue  # landed again, or a later entry of the same payload
+        seen = int(r.src_seq)
+        if r.fetched_at.value < newest:
+            continue
+        newest = r.fetched_at.value
+        if r.band != band:
+            changes.append((*key, r.src_seq, r.fetched_at, band, r.band, r.risk_score))
+            band = r.band
+    state.update((seen, newest, band))
+    yield pd.DataFrame(changes, columns=["city", "forecast_date", "src_seq", "fetched_at", "old_band", "new_band", "risk_score"])
+
+
+def alert_changes(stream: DataFrame, out_path: str, checkpoint: str) -> None:
+    """Append a row to out_path for each change of band.  Fetches must arrive in src_seq order.
+
+    Entries that break a quality rule don't count.  Checkpoint and file sink together
+    deliver each change once, across restarts too.
+    """
+    rows = explode_parsed(parse_payloads(stream.where(is_success()).select(*BRONZE_COLUMNS)))
+    sound = rows.where(reduce(lambda a, b: a & b, row_rule_passes().values())).select(
+        "city", "forecast_date", "src_seq", "pos", "fetched_at",
+        risk_score("precipitation_sum", "wind_speed_10m_max", "temperature_2m_max", "temperature_2m_min").alias("risk_score"))
+    changes = sound.withColumn("band", risk_band("risk_score")).groupBy("city", "forecast_date").applyInPandasWithState(
+        _band_changes, ALERT_CHANGE, "seen long, newest long, band string", "append", "NoTimeout")
+    _run(changes.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 def refresh_layers(stream: DataFrame, landed_path: str, silver_path: str, gold_path: str, checkpoint: str) -> None:
     """Keep silver and gold current: land each micro-batch, then rebuild the layers
     of the runs it touched from all rows landed for those runs."""

@@ -120,3 +120,44 @@ def test_fetch_isolates_failures(spark):
     assert got["C"].admin_name == ""
     assert got["D"].http_status == 400
     assert len({r.src_seq for r in got.values()}) == 4
+
+
+def test_alert_changes_do_not_depend_on_batches_or_restarts(spark, small, tmp_dir):
+    from gustline.functions.bands import risk_band, risk_score
+    from gustline.operators.payloads import explode_payloads
+    from gustline.operators.quality import row_rule_passes
+    from gustline.sources.tables import read_fetches
+
+    landed = read_fetches(spark, small)
+    ends = [0, *landed.agg(F.expr("percentile_approx(src_seq, array(0.2, 0.5, 0.8))")).first()[0], 1 << 60]
+    for i, (low, high) in enumerate(zip(ends, ends[1:])):
+        part = landed.where(F.col("src_seq").between(low, high - 1))
+        again = landed.where(F.col("src_seq").between(low - 20, low - 1))  # landed once more
+        part.unionByName(again).coalesce(1).write.parquet(f"{tmp_dir}/landing/part{i}")
+
+    rows = explode_payloads(extract_bronze(landed))
+    for passes in row_rule_passes().values():
+        rows = rows.where(passes)
+    score = risk_score("precipitation_sum", "wind_speed_10m_max", "temperature_2m_max", "temperature_2m_min")
+    state, expected = {}, set()
+    for r in rows.withColumn("score", score).withColumn("band", risk_band("score")).orderBy("src_seq", "pos").collect():
+        seen, newest, band = state.get((r.city, r.forecast_date), (-1, dt.datetime.min, "low"))
+        if r.src_seq == seen:
+            continue
+        if r.fetched_at >= newest:
+            if r.band != band:
+                expected.add((r.city, r.forecast_date, r.src_seq, r.fetched_at, band, r.band, r.score))
+            newest, band = r.fetched_at, r.band
+        state[r.city, r.forecast_date] = r.src_seq, newest, band
+
+    def read(path):
+        got = [tuple(r) for r in spark.read.schema(S.ALERT_CHANGE).parquet(path).collect()]
+        assert len(got) == len(set(got))
+        return set(got)
+
+    # the first files, then a restart with all of them, then one batch for everything
+    S.alert_changes(S.fetch_stream(spark, f"{tmp_dir}/landing/part[01]", max_files_per_trigger=1), f"{tmp_dir}/changes", f"{tmp_dir}/state")
+    first = read(f"{tmp_dir}/changes")
+    S.alert_changes(S.fetch_stream(spark, f"{tmp_dir}/landing/*", max_files_per_trigger=1), f"{tmp_dir}/changes", f"{tmp_dir}/state")
+    S.alert_changes(S.fetch_stream(spark, f"{tmp_dir}/landing/*"), f"{tmp_dir}/at-once", f"{tmp_dir}/state-at-once")
+    assert first < expected and read(f"{tmp_dir}/changes") == read(f"{tmp_dir}/at-once") == expected
