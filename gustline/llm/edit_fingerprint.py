@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BinaryType, DoubleType, StringType
+from pyspark.sql.types import BinaryType, DoubleType, StringType, StructField, StructType
 
 from gustline.llm.components import component_of
 from gustline.llm.words import scramble, slices
@@ -106,7 +106,7 @@ def add_fingerprints(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """
     kept = rows.drop(*columns, *columns.values())
     packed = rows.select(F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("row"), *columns)
-    schema = f"row {kept.schema.simpleString()}, " + ", ".join(f"{c} string" for c in columns.values())
+    schema = StructType([StructField("row", kept.schema), *[StructField(c, StringType()) for c in columns.values()]])
     return packed.mapInArrow(partial(_fingerprint, columns=dict(columns)), schema).select("row.*", *columns.values())
 
 

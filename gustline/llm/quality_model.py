@@ -17,12 +17,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gustline.llm.words import in_small_batches, slices, words_of
 
 BITS = 16
-SAMPLE_ROWS = 1500
+SAMPLE_ROWS = 4000
 _GRAMS = (3, 5)
+_COUNTED = pa.schema([("label", pa.int32()), ("rows", pa.binary()), ("shares", pa.binary())])
 _FACTORS = np.random.default_rng(51).integers(0, 2**63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -69,19 +71,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary()), pa.array(shares, pa.binary())], ["label", "rows", "shares"])
 
 
-def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, width: int = 8, epochs: int = 8, rate: float = 4.0) -> QualityModel:
-    """Learn labels (doc_id, label 0 or 1) from documents (doc_id, text).
-
-    At most sample_rows labelled documents, those whose doc_id hashes lowest, are
-    learned from; their counted features are all that reaches the Spark driver.
-    Rows without a label are left out.  Without any, or with one class alone, the
-    model gives every text that class's share.
-    """
-    wanted = labels.filter("label is not null and doc_id is not null").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    wanted = wanted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    rows = in_small_batches(documents).select("doc_id", "text").join(F.broadcast(wanted), "doc_id").select("label", "text").mapInArrow(
-        _count, "label int, rows binary, shares binary").toArrow()
-    # The features stay where Arrow received them: sorted by index and read in place.
+def _fit(batches: Iterator[pa.RecordBatch], width: int, epochs: int, rate: float) -> Iterator[pa.RecordBatch]:
+    """The model that all counted texts together give, as one row."""
+    rows = pa.Table.from_batches(list(batches), _COUNTED)
     order = pc.sort_indices(rows, [("rows", "ascending"), ("shares", "ascending"), ("label", "ascending")]).to_pylist()
     found = [(rows["rows"][i].as_buffer(), rows["shares"][i].as_buffer(), rows["label"][i].as_py()) for i in order]
     examples = [(np.frombuffer(r, np.uint16), np.frombuffer(s, np.float32), y) for r, s, y in found if r.size]
@@ -104,7 +96,26 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
         table[row] = vectors - np.outer(share * (now * len(row) ** 0.5), output @ error)
         output -= now * 0.1 * np.outer(hidden, error)
         bias -= now * 0.01 * error
-    return QualityModel((table @ (output[:, 1] - output[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
+    values = (table @ (output[:, 1] - output[:, 0])).astype(np.float32)
+    yield pa.RecordBatch.from_pydict({"values": [values.tobytes()], "bias": [float(bias[1] - bias[0])]})
+
+
+def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, width: int = 8, epochs: int = 8, rate: float = 4.0) -> QualityModel:
+    """Learn labels (doc_id, label 0 or 1) from documents (doc_id, text).
+
+    At most sample_rows labelled documents, those whose doc_id hashes lowest, are
+    learned from, in one task; only the finished model reaches the Spark driver.
+    Rows without a label are left out.  Without any, or with one class alone, the
+    model gives every text that class's share.
+    """
+    wanted = labels.filter("label is not null and doc_id is not null").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    wanted = wanted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    counted = in_small_batches(documents).select("doc_id", "text").join(F.broadcast(wanted), "doc_id").select("label", "text").mapInArrow(
+        _count, "label int, rows binary, shares binary")
+    fitted = counted.repartition(1).mapInArrow(partial(_fit, width=width, epochs=epochs, rate=rate), "values binary, bias double").first()
+    if fitted is None:
+        return QualityModel(np.zeros(1 << BITS, np.float32), 0.0)
+    return QualityModel(np.frombuffer(fitted["values"], np.float32), fitted["bias"])
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:
@@ -129,4 +140,4 @@ def score(documents: DataFrame, model: QualityModel) -> DataFrame:
     """
     kept = in_small_batches(documents).drop("score")
     rows = kept.select(F.col("text"), F.struct("*").alias("row"))
-    return rows.mapInArrow(partial(_score, model=model), f"row {kept.schema.simpleString()}, score double").select("row.*", "score")
+    return rows.mapInArrow(partial(_score, model=model), StructType().add("row", kept.schema).add("score", "double")).select("row.*", "score")
