@@ -126,6 +126,7 @@ def test_alert_changes_do_not_depend_on_batches_or_restarts(spark, small, tmp_di
     from gustline.functions.bands import risk_band, risk_score
     from gustline.operators.payloads import explode_payloads
     from gustline.operators.quality import row_rule_passes
+    from gustline.session import cut_lineage
     from gustline.sources.tables import read_fetches
 
     landed = read_fetches(spark, small)
@@ -135,7 +136,7 @@ def test_alert_changes_do_not_depend_on_batches_or_restarts(spark, small, tmp_di
         again = landed.where(F.col("src_seq").between(low - 20, low - 1))  # landed once more
         part.unionByName(again).coalesce(1).write.parquet(f"{tmp_dir}/landing/part{i}")
 
-    rows = explode_payloads(extract_bronze(landed))
+    rows = cut_lineage(explode_payloads(extract_bronze(landed)))
     for passes in row_rule_passes().values():
         rows = rows.where(passes)
     score = risk_score("precipitation_sum", "wind_speed_10m_max", "temperature_2m_max", "temperature_2m_min")
