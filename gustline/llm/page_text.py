@@ -11,6 +11,7 @@ whose whole name says so are; "related-work" may be a part of it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from math import e, log
@@ -27,8 +28,8 @@ _ASIDE = re.compile(
     r"(?<![a-z])(?<!with-)(?<!has-)(?<!no-)(?<!entry-)(?<!post-)(?<!article-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|sidebars?|side|breadcrumbs?|footer|header|masthead|cookies?|"
     r"consent|gdpr|notices?|alert|popup|modal|newsletter|subscribe|social|share|sharing|comments?|replies|disqus|related|recommended|widget|login|search)(?![a-z])", re.I)
 _WORDS = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|nav|navbar|navigation|menus?|sidebars?|breadcrumbs?|footer|masthead|cookies?|consent|gdpr|popup|modal|"
-          r"newsletter|subscribe|social|share|sharing|comments?|replies|disqus|related|recommended|widgets?|login|search)")
-_FILLERS = (r"(?:site|page|entry|posts?|articles?|stories|links?|buttons?|icons?|media|lists?|box|bar|form|signup|section|area|wrap|wrapper|container|column|col|block|slot|unit|"
+          r"newsletter|subscribe|social|share|sharing|comments?|replies|disqus|related|recommended|widgets?|login|search|comment-?lists?|respond)")
+_FILLERS = (r"(?:readers?|users?|site|page|entry|posts?|articles?|stories|links?|buttons?|icons?|media|lists?|box|bar|form|signup|section|area|wrap|wrapper|container|column|col|block|slot|unit|"
             r"banner|notice|alert|header|title|top|bottom|left|right|main|inner|[0-9]+)")
 #: Names made up of such words and of words for parts of a page, which leave no doubt.
 _WHOLE = re.compile(rf"(?:{_FILLERS}[-_]+)*{_WORDS}(?:[-_]+(?:{_WORDS}|{_FILLERS}))*", re.I)
@@ -77,12 +78,14 @@ def _parse(html: str) -> tuple[_Node, list[str | None]]:
     pieces: list[str | None] = []
     root = node = _Node("html", None, 0, 0)
     links, at, size = 0, 0, len(html)
+    opened: Counter[str] = Counter()  # a tag that is not open needs no search for its beginning
 
     def close(upto: _Node) -> _Node:
         nonlocal node
         while True:
             node.end = len(pieces)
             done, node = node, node.parent or node
+            opened[done.tag] -= 1
             if done is upto:
                 pieces.append(None)
                 return node
@@ -102,8 +105,9 @@ def _parse(html: str) -> tuple[_Node, list[str | None]]:
             continue
         tag, ends = found[2].lower(), bool(found[1])
         if tag in _RAW and not ends:
-            stop = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
-            at = stop.end() if stop else size
+            if tag != "svg" or not found[3].endswith("/"):
+                stop = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
+                at = stop.end() if stop else at if tag == "svg" else size
             continue
         node.tags += not ends
         if tag == "a":
@@ -116,7 +120,7 @@ def _parse(html: str) -> tuple[_Node, list[str | None]]:
             pieces.append(" " if tag == "br" else None)
             continue
         closing = {tag} if ends else _CLOSES.get(tag, {"p"})
-        above: _Node | None = node
+        above: _Node | None = node if any(opened[t] for t in closing) else None
         while above and above is not root and above.tag not in closing and (ends or above.tag not in _SCOPES):
             above = above.parent
         if above and above is not root and above.tag in closing:
@@ -125,6 +129,7 @@ def _parse(html: str) -> tuple[_Node, list[str | None]]:
             pieces.append(None)
             child = _Node(tag, node, len(pieces), _stands_aside(tag, found[3], node.inside))
             node.children.append(child)
+            opened[tag] += 1
             node = child
     while node is not root:
         close(node)

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import os
+import time
 
 from gustline.llm.page_text import extract_text, main_text
 from gustline.llm.warc_archive import read_archives, write_archives
@@ -72,3 +73,15 @@ def test_archives_round_trip_and_repeat_exactly(spark, tmp_dir):
 def test_no_pages_give_an_empty_archive(spark, tmp_dir):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), tmp_dir)
     assert read_archives(spark, tmp_dir).collect() == []
+
+
+def test_drawings_and_reader_comments_take_no_text_along():
+    page = ("<body><article><h1>Title</h1><svg/><p>First words.</p><svg viewBox='0 0 1 1' /><p>Second words.</p><svg><path d='x'/></svg><p>Third.</p>{}</article></body>")
+    for block in ("", '<section class="reader-comments"><p>Nice!</p></section>', '<ol class="commentlist"><li>Nice!</li></ol>', '<div id="respond"><p>Nice!</p></div>'):
+        assert main_text(page.format(block)) == "Title First words. Second words. Third."
+
+
+def test_end_tags_without_a_beginning_cost_nothing():
+    began = time.monotonic()
+    assert main_text("<body><article>" + "<div>" * 16_000 + "Words here." + "</li>" * 16_000 + "</article></body>") == "Words here."
+    assert time.monotonic() - began < 5
