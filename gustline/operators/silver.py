@@ -15,7 +15,8 @@ Plan shape, chosen for skew (one hub city can hold a large share of rows):
 
 * Step 1 runs at payload grain.  Positions inside a payload are resolved with
   array functions (no shuffle).  Only a carry of a few numbers per payload (rows,
-  last and first valid date) crosses payloads, never its text.  A series is cut
+  last and first valid date) crosses payloads, and only payloads that miss a date
+  are joined with it.  A series is cut
   into ranges of src_seq: each range is walked on its own, one row per range then
   carries dates between ranges, so no task holds a whole hot city.
 * Step 2 is a grouped min over a struct led by (src_seq, pos): a declarative
@@ -101,9 +102,10 @@ def repair_dates(parsed: DataFrame, series=SERIES, carry=("fetched_at",) + LOCAT
         F.when(last.isNotNull(), F.struct(last.cast("long").alias("i"), _date_at(F.col("_d"), last).alias("d"))).alias("last"),
         F.when(first.isNotNull(), _date_at(F.col("_d"), first)).alias("first"),
     )
-    carried = per_payload.join(
-        carry_dates(summary, series).select("run_date", "src_seq", "_offset", "_prev", "_next"), ["run_date", "src_seq"]
-    )
+    complete = (n > 0) & (F.size("_valid") == n)
+    known = carry_dates(summary, series).select("run_date", "src_seq", "_offset", "_prev", "_next")
+    carried = per_payload.where(~complete).join(known, ["run_date", "src_seq"]).unionByName(
+        per_payload.where(complete), allowMissingColumns=True)
 
     rows = carried.select("*", F.explode(positions(n)).alias("pos"))
     pos = F.col("pos")

@@ -53,7 +53,7 @@ class Layers:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return self._stored(parse_payloads(self.bronze, self.metrics))
+        return self._stored(parse_payloads(self.bronze, self.metrics).drop("daily"))
 
     @cached_property
     def silver_pre(self) -> DataFrame:
