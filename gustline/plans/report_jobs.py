@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline import config as C
 from gustline.operators import dashboard as D
+from gustline.operators import events as E
 from gustline.operators import reports as R
 from gustline.session import cut_lineage, new_work_dir
 from gustline.sources.tables import read_warehouse
@@ -222,3 +223,15 @@ def write_dashboard(spark: SparkSession, folder: str, out: str, min_risk: float
         part.hint("rebalance", "page").write.partitionBy("page").parquet(f"{out}/{name}")
     figures = spark.read.schema(parts["figures"].schema).parquet(f"{out}/figures")
     return figures.select("page", "section", "position", "label", "value"), list(parts)
+
+
+def weather_events(spark: SparkSession, folder: str, threshold: float = C.RISK_EXTREME_ABOVE, km: float = 50) -> DataFrame:
+    """Extreme-risk days of cities at most km apart, as one row per event; writes which facts make up each event."""
+    return write_events(spark, folder, new_work_dir(spark, "weather-events"), threshold, km)
+
+
+def write_events(spark: SparkSession, folder: str, out: str, threshold: float = C.RISK_EXTREME_ABOVE, km: float = 50) -> DataFrame:
+    """Write each event's facts to out/facts and return the events."""
+    regions, cities, facts = read_warehouse(spark, folder)
+    E.event_facts(facts, cities, regions, threshold, km).write.parquet(f"{out}/facts")
+    return E.weather_events(spark.read.parquet(f"{out}/facts"))
