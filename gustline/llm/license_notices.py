@@ -2,8 +2,9 @@
 
 Any stretch of a text may be a notice, also one within a line or over several lines.
 A stretch like a template holds some of the template's word pairs for certain; texts
-with none of these are passed over, and in the others the stretches between shared
-pairs are scored.
+with none of these are passed over.  In the others the stretches between shared pairs
+are scored; for long templates, those between the ends of runs that stand as the
+template has them, so that notices in a row are told apart at their true bounds.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_SCORE = 0.8
+#: Templates of so many word pairs are aligned by unedited runs of so many pairs.
+LONG_TEMPLATE, RUN_PAIRS = 24, 4
 
 _NO_WARRANTY = (
     'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED '
@@ -122,8 +125,8 @@ def license_notices(documents: DataFrame, templates: Sequence[tuple[str, str]] =
         distinct = sorted(set(pairs), key=lambda p: (p not in signs, -len(p), p))
         need = ceil(len(distinct) * low - 1e-9)
         signs.update(distinct[:len(distinct) - need + 1])  # a stretch with none of these lacks too many pairs
-        known.append({"license": license, "pairs": distinct, "need": need, "short": max(int(len(pairs) * low), 1), "long": ceil(len(pairs) * high), "step": len(pairs) // 24 + 1})
-    schema = "array<struct<license string, pairs array<string>, need int, short int, long int, step int>>"
+        known.append({"license": license, "pairs": distinct, "ordered": pairs, "need": need, "short": max(int(len(pairs) * low), 1), "long": ceil(len(pairs) * high)})
+    schema = "array<struct<license string, pairs array<string>, ordered array<string>, need int, short int, long int>>"
     all_known, all_signs = F.from_json(F.lit(json.dumps(known)), schema), F.from_json(F.lit(json.dumps(sorted(signs))), "array<string>")
 
     flat = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")
@@ -133,25 +136,41 @@ def license_notices(documents: DataFrame, templates: Sequence[tuple[str, str]] =
         "doc_id", "lines", _once(_pairs(F.col("words"))).alias("pairs"))
     present = F.filter(all_known, lambda t: F.size(F.array_intersect(t["pairs"], F.col("pairs"))) >= t["need"])
     held = paired.select("doc_id", "lines", "pairs", _once(present).alias("present")).filter(F.size("present") > 0)
-    places = F.transform("present", lambda t: F.struct(t.alias("known"), F.filter(
-        F.transform("pairs", lambda p, i: F.when(F.array_contains(t["pairs"], p), i)), lambda i: i.isNotNull()).alias("at")))
+    at = lambda t: F.filter(F.transform("pairs", lambda p, i: F.when(F.array_contains(t["pairs"], p), i)), lambda i: i.isNotNull())
+    places = F.transform("present", lambda t: F.struct(t.alias("known"), at(t).alias("at")))
+    # Where the template would begin for each shared pair to stand at its place: equal for the pairs of an unedited run.
+    begins = lambda t: F.sort_array(F.transform(t["at"], lambda i: F.struct(
+        (i + 1 - F.array_position(t["known"]["ordered"], F.get("pairs", i))).cast("int").alias("begin"), i.alias("at"))))
+    aligned = F.transform("places", lambda t: F.struct(t["known"].alias("known"), t["at"].alias("at"), F.when(F.size(t["known"]["ordered"]) >= LONG_TEMPLATE, begins(t)).alias("runs")))
+
+    def bounds(t: Column) -> Column:
+        """Where a long template's unedited runs begin and end in the text, and where the whole template would."""
+        runs, length = t["runs"], F.size(t["known"]["ordered"])
+        same = lambda k, other: F.coalesce(F.get(runs, k)["begin"] == F.get(runs, other)["begin"], F.lit(False))
+        shared = lambda i: F.coalesce(F.array_contains(t["known"]["pairs"], F.get("pairs", i)), F.lit(False))
+        edges = lambda ahead, whole: F.array_distinct(F.flatten(F.transform(
+            F.filter(F.transform(runs, lambda r, k: F.when(~same(k, k - ahead) & same(k, k + ahead * (RUN_PAIRS - 1)), r)), lambda r: r.isNotNull()),
+            lambda r: F.filter(F.array(r["at"], r["begin"] + whole), shared))))
+        return F.struct(t["known"].alias("known"), t["at"].alias("at"), edges(1, F.lit(0)).alias("starts"), edges(-1, length - 1).alias("ends"))
 
     def stretches(t: Column) -> Column:
-        """From each shared pair to the last one within each length that allows the score."""
+        """The stretches to score: of a short template all between shared pairs, of a long one those between the bounds of its runs."""
         known, at = t["known"], t["at"]
-        ends = lambda start, near: F.array_distinct(F.transform(
-            F.sequence(known["short"], known["long"], known["step"]), lambda n: F.array_max(F.filter(near, lambda end: end < start + n))))
-        near = F.transform(at, lambda start: F.struct(start.alias("start"), F.filter(at, lambda end: (end >= start) & (end < start + known["long"])).alias("near")))
-        enough = F.filter(near, lambda s: F.size(s["near"]) >= known["need"])
-        return F.flatten(F.transform(enough, lambda s: F.transform(ends(s["start"], s["near"]), lambda end: scored(known, s["start"], end))))
+        fits = lambda start, ends: F.filter(ends, lambda end: (end - start + 1 >= known["short"]) & (end - start < known["long"]))
+        near = F.transform(at, lambda start, k: F.struct(start.alias("start"), F.slice(at, k + 1, known["long"]).alias("near")))
+        enough = F.filter(near, lambda s: F.size(F.filter(s["near"], lambda end: end - s["start"] < known["long"])) >= known["need"])
+        short = F.flatten(F.transform(enough, lambda s: F.transform(fits(s["start"], s["near"]), lambda end: scored(known, s["start"], end))))
+        long = F.flatten(F.transform(t["starts"], lambda start: F.transform(fits(start, t["ends"]), lambda end: scored(known, start, end))))
+        return F.when(t["starts"].isNull(), short).otherwise(long)
 
     def scored(known: Column, start: Column, end: Column) -> Column:
         own = F.array_distinct(F.slice(F.col("pairs"), start + 1, end - start + 1))
         score = 2 * F.size(F.array_intersect(own, known["pairs"])) / (F.size(own) + F.size(known["pairs"]))
         return F.struct((-score).alias("distance"), (start - end).alias("shortness"), known["license"].alias("license"), start.alias("start"), end.alias("end"))
 
-    found = held.select("doc_id", "lines", "pairs", _once(places).alias("places")).select(
-        "doc_id", "lines", _once(F.flatten(F.transform("places", stretches))).alias("all"))
+    placed = held.select("doc_id", "lines", "pairs", _once(places).alias("places")).select("doc_id", "lines", "pairs", _once(aligned).alias("aligned"))
+    found = placed.select("doc_id", "lines", "pairs", _once(F.transform("aligned", bounds)).alias("bounds")).select(
+        "doc_id", "lines", _once(F.flatten(F.transform("bounds", stretches))).alias("all"))
     kind = "array<struct<distance double, shortness int, license string, start int, end int>>"
     ranked = F.array_sort(F.filter("all", lambda s: s["distance"] <= -least)).cast(kind)
     # Two stretches overlap if they share a word; a pair's second word is the next pair's first.
