@@ -27,6 +27,7 @@ from gustline.session import cut_lineage
 
 SAMPLES = 64
 BANDS = 16
+QUANTILES = 200
 LEAST_LIKENESS = 0.8
 _PERIOD = 1 << 12
 _NEAR = 6
@@ -166,12 +167,19 @@ def with_next(rows: DataFrame, column: str, into: str, tie: Column, per_range: i
 
     Ranges of doc_id are put in order on their own; each range's first row is also
     given to the range before it, so no order over all rows is needed.  A null doc_id comes first.
+    Approximate quantiles keep an outlying doc_id from widening the ranges of all others.
     """
-    span = rows.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("rows")).first()
-    low = (span.low or 0) - 1
-    width = ((span.high or 0) - low) // max(1, span.rows // per_range) + 1
-    number = F.coalesce("doc_id", F.lit(low))
-    ranged = rows.select(F.struct("*").alias("row"), number.alias("number"), F.floor((number - F.lit(low)) / F.lit(width)).cast("long").alias("range"), tie.alias("tie"), F.lit(0).alias("lap"))
+    quantiles = F.percentile_approx("doc_id", [i / QUANTILES for i in range(1, QUANTILES)], 10 * QUANTILES)
+    span = rows.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("rows"), quantiles.alias("quantiles")).first()
+    low, high, ranges = (span.low or 0) - 1, span.high or 0, max(1, span.rows // per_range)
+    every = max(1, QUANTILES // ranges)
+    cuts = sorted({low, *(span.quantiles or [])[every - 1::every]})
+    width = [(after - cut) * len(cuts) // ranges + 1 for cut, after in zip(cuts, [*cuts[1:], high + 1])]
+    wide = lambda value: F.lit(str(value)).cast("decimal(20,0)")  # ids may span more than a long holds
+    number = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), wide(low))
+    segment = F.size(F.filter(F.array(*map(wide, cuts)), lambda cut: cut <= number))
+    within = F.floor((number - F.element_at(F.array(*map(wide, cuts)), segment)) / F.element_at(F.array(*map(wide, width)), segment))
+    ranged = rows.select(F.struct("*").alias("row"), number.alias("number"), F.struct(segment.alias("segment"), within.cast("long").alias("part")).alias("range"), tie.alias("tie"), F.lit(0).alias("lap"))
     firsts = ranged.groupBy("range").agg(F.min("number").alias("number"))
     places = firsts.agg(F.sort_array(F.collect_list(F.struct("range", "number"))).alias("all"))  # one entry for each range
     before = places.select(F.posexplode("all").alias("at", "first"), F.size("all").alias("n"), "all").select(

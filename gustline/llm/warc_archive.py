@@ -109,7 +109,8 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     span = rows.agg(F.min("page_id").alias("low"), F.max("page_id").alias("high"), F.sum("size").alias("total")).first()
     shards = max(1, -(-(span.total or 0) // shard_bytes))
     width = ((span.high or 0) - (span.low or 0)) // shards + 1
-    shard = F.coalesce(F.floor((F.col("page_id") - F.lit(span.low or 0)) / F.lit(width)), F.lit(0)).cast("long")
+    wide = lambda value: F.lit(str(value)).cast("decimal(20,0)")  # ids may span more than a long holds
+    shard = F.coalesce(F.floor((F.col("page_id").cast("decimal(20,0)") - wide(span.low or 0)) / wide(width)), F.lit(0)).cast("long")
     placed = rows.join(kept, "digest", "left").select(
         shard.alias("shard"), "page_id", "url", "packed", "digest", F.when(F.col("page_id").eqNullSafe(F.col("kept")), None).otherwise(F.col("kept")).alias("refers_to"))
     written = placed.repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "url", "digest").mapInArrow(

@@ -70,6 +70,12 @@ def test_archives_round_trip_and_repeat_exactly(spark, tmp_dir):
     assert got == {i: (len((h or "").encode()), digest(h), "revisit" if i in (1, 2) else "response", 9 if i in (1, 2) else None) for i, _, h in rows}
 
 
+def test_archives_take_ids_of_any_width(spark, tmp_dir):
+    ids = [-2**63, -1, 0, 2**63 - 1]
+    write_archives(spark.createDataFrame([(i, "u", "x" * 900) for i in ids], "page_id long, url string, html string"), tmp_dir, shard_bytes=1000)
+    assert sorted(r.page_id for r in read_archives(spark, tmp_dir).collect()) == ids
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_dir):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), tmp_dir)
     assert read_archives(spark, tmp_dir).collect() == []
