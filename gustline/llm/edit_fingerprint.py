@@ -2,7 +2,7 @@
 
 All texts are walked by the same random choices: at each step the character under
 the walk decides whether it moves on.  After an edit, the walks of two texts soon meet
-again, so edits become a few differing steps.  A fingerprint keeps 64 sampled steps,
+again, so edits become a few differing steps.  A fingerprint keeps 128 sampled steps,
 a byte for the characters found there; the sampled steps of a longer text agree
 with those of a shorter one as far as both go.
 """
@@ -25,8 +25,8 @@ from gustline.operators.components import component_of
 from gustline.llm.words import scramble, slices
 from gustline.session import cut_lineage
 
-SAMPLES = 64
-BANDS = 16
+SAMPLES = 128
+BANDS = 32
 QUANTILES = 200
 LEAST_LIKENESS = 0.8
 _PERIOD = 1 << 12
