@@ -1,7 +1,9 @@
 """Passages of training documents that copy, edit or paraphrase benchmark items.
 
-Three-word runs of the items are looked up in all documents.  Every one found, however
-common, points to a place in a document, and Smith-Waterman alignment of the words there
+Three-word runs of the items are looked up in all documents.  An edited copy that still
+reaches the least score keeps more runs than one, so each item can spare its commonest
+ones: phrases that half the corpus uses don't pair every document with every item.  The
+others point to places in documents, and Smith-Waterman alignment of the words there
 scores how much of the item is present.  Places that lack too many of the item's words
 to reach the least score are not aligned.
 """
@@ -13,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.llm.hash_filter import filter_of, may_hold
@@ -23,7 +25,6 @@ from gustline.session import cut_lineage
 SEED_WORDS = 3
 LEAST_SCORE = 0.5
 PLACE_WORDS = 64
-SLACK_WORDS = 16
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +95,9 @@ def _score(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Recor
                 text = words.hashes[words.offsets[i]:words.offsets[i + 1]]
                 for place in found:
                     item = np.array(place["words"], np.int64).view(np.uint64)
-                    start = max(place["place"] * PLACE_WORDS - SLACK_WORDS, 0)
-                    passage = text[start:(place["place"] + 1) * PLACE_WORDS + len(item) * 5 // 4 + SLACK_WORDS]
+                    added = int((1 - least) * len(item) + 1e-6)  # a copy with more words put in scores too little
+                    start = max(place["place"] * PLACE_WORDS - added, 0)
+                    passage = text[start:(place["place"] + 1) * PLACE_WORDS + len(item) + added]
                     if np.isin(item, passage).sum() < least * len(item):  # no alignment matches more words than these
                         continue
                     (best,), (first,), (last,) = _align(item, passage[None])
@@ -106,24 +108,38 @@ def _score(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Recor
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "text_hash", "item_id", "score", "first_word", "end_word"])
 
 
+def _spared(n_words: Column, least: float) -> Column:
+    """How many of an item's seeds may be left out, so that a copy with words changed or missing that reaches the least score keeps one.
+
+    Each such edit costs two words of the score and at most three seeds.
+    """
+    edits = F.floor(n_words * ((1 - least) / 2) + 1e-6)
+    return n_words - SEED_WORDS - SEED_WORDS * edits
+
+
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """(doc_id, text_hash, item_id, score, first_word, end_word): the best passage of each document for each benchmark item it holds.
 
     score is the alignment's matched words less the edited ones, as a share of the
     item's words: 1 for an exact copy.  Passages scoring under least_score are left
-    out.  Items of fewer than three words cannot be told from chance and match nothing,
-    as do null texts.  Documents are told apart by doc_id and text_hash (xxhash64 of
+    out.  Copies with words changed or left out are all found; one with so many words put in
+    that only common runs are left may be missed.  Items of fewer than three words cannot be told from chance and match nothing,
+    as do null texts.  Items with one item_id and several texts count as one item, scored by the text that fits best.  Documents are told apart by doc_id and text_hash (xxhash64 of
     the text), so a doc_id that repeats with other text is another document, and rows
     that repeat whole count once.  Other columns are ignored.
     """
-    items = cut_lineage(benchmark.select("item_id", "text").mapInArrow(_seeds, "item_id long, words array<long>, seeds array<long>"), "items")
-    seeds = items.select("item_id", F.posexplode("seeds").alias("item_place", "seed"))
+    items = benchmark.select("item_id", "text").mapInArrow(_seeds, "item_id long, words array<long>, seeds array<long>")
+    items = cut_lineage(items.withColumn("item", F.xxhash64("item_id", "words")).dropDuplicates(["item"]), "items")
+    seeds = items.select("item", F.size("words").alias("n_words"), F.posexplode("seeds").alias("item_place", "seed"))
     known = filter_of(seeds.select(F.col("seed").alias("hash")))
     texts = in_small_batches(documents).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     hits = cut_lineage(texts.mapInArrow(partial(_hits, known=known), "doc_id long, text_hash long, seed long, doc_place long").join(
         seeds.select("seed").distinct(), "seed", "left_semi"), "seed-hits")
+    commonest = Window.partitionBy("item").orderBy(F.desc("held"), "item_place")
+    rare = seeds.join(hits.groupBy("seed").agg(F.count("*").alias("held")), "seed").withColumn("rank", F.row_number().over(commonest))
+    rare = rare.filter(F.col("rank") > _spared(F.col("n_words"), least_score)).select("item", "item_place", "seed")
     place = F.floor(F.greatest(F.col("doc_place") - F.col("item_place"), F.lit(0)) / PLACE_WORDS).alias("place")
-    places = hits.join(seeds, "seed").select("doc_id", "text_hash", "item_id", place).distinct().join(items.select("item_id", "words"), "item_id")
+    places = hits.join(rare, "seed").select("doc_id", "text_hash", "item", place).distinct().join(items.select("item", "item_id", "words"), "item")
     places = places.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.collect_list(F.struct("item_id", "place", "words")).alias("places"))
     found = texts.join(places, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).select("doc_id", "text_hash", "text", "places")
     scored = found.mapInArrow(partial(_score, least=least_score), "doc_id long, text_hash long, item_id long, score double, first_word long, end_word long")

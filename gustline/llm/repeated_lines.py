@@ -3,7 +3,9 @@
 Two lines are within one word edit exactly when leaving out one word of one, or
 one word at the same place of both, makes them equal.  So every line emits its
 variants without one word as hashed keys, and equal keys meet in aggregates that
-keep only the earliest line: no pairs within a group are ever formed.  Lines that
+keep only the earliest line: no pairs within a group are ever formed.  A line goes
+only for one that stays, so where each of many lines edits the one before, none is
+lost without a like one left.  Lines that
 share neither their first nor their last half with another line cannot have such
 a neighbour and emit no variants.
 """
@@ -111,8 +113,36 @@ def _lines(documents: DataFrame) -> DataFrame:
         F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
+def _earlier(variants: DataFrame, others: DataFrame) -> DataFrame:
+    """(line_hash, near): lines with an earlier one among the others' that shares a variant, and the earliest such."""
+    whole, shortened = variants.filter("place < 0"), variants.filter("place >= 0")
+    earliest = F.min(F.struct("at", F.col("line_hash").alias("near"))).alias("best")
+    changed = shortened.join(others.filter("place >= 0").groupBy("variant", "place").agg(earliest), ["variant", "place"])
+    longer = shortened.join(others.filter("place < 0").groupBy("variant").agg(earliest), "variant")
+    shorter = whole.join(others.filter("place >= 0").groupBy("variant").agg(earliest), "variant")
+    found = [part.filter("best.at < at").select("line_hash", "best.near") for part in (changed, longer, shorter)]
+    return found[0].unionByName(found[1]).unionByName(found[2]).distinct()
+
+
+def _near_kept(variants: DataFrame) -> DataFrame:
+    """(line_hash, near): lines that share a variant with an earlier line that stays.
+
+    Each pass keeps the lines that no open line comes before and lets go those near
+    them.  The rest, near only to lines that went, are open for the next.
+    """
+    gone = None
+    while True:
+        waiting = cut_lineage(_earlier(variants, variants).select("line_hash").distinct(), "waiting-lines")
+        near = cut_lineage(_earlier(variants, variants.join(waiting, "line_hash", "left_anti")), "lines-near-kept")
+        gone = near if gone is None else gone.unionByName(near)
+        still = waiting.join(near, "line_hash", "left_anti")
+        if still.isEmpty():
+            return gone
+        variants = cut_lineage(variants.join(still, "line_hash", "left_semi"), "open-variants")
+
+
 def _edited(lines: DataFrame, first: DataFrame) -> DataFrame:
-    """(line_hash): lines with an earlier line within one word edit."""
+    """(line_hash): lines within one word edit of an earlier line that stays."""
     able = first.filter(F.col("n_words") >= EDITABLE_WORDS)
     halves = able.select("line_hash", F.explode(F.array(*_HALVES)).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high")).filter("low <> high")
@@ -127,12 +157,7 @@ def _edited(lines: DataFrame, first: DataFrame) -> DataFrame:
     # Few variants are met twice: only their lines are looked at in order.
     met = variants.groupBy("variant").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high")).filter("low <> high").select("variant")
     near = cut_lineage(variants.join(met, "variant").join(kept, "line_hash"), "near-variants")
-    whole, shortened = near.filter("place < 0"), near.filter("place >= 0")
-    earliest = F.min(F.struct("at", F.col("line_hash").alias("near"))).alias("best")
-    changed = shortened.join(shortened.groupBy("variant", "place").agg(earliest), ["variant", "place"]).select("line_hash", "at", "best")
-    longer = shortened.join(whole.groupBy("variant").agg(earliest), "variant").select("line_hash", "at", "best")
-    shorter = whole.join(shortened.groupBy("variant").agg(earliest), "variant").select("line_hash", "at", "best")
-    found = changed.unionByName(longer).unionByName(shorter).filter("best.at < at").select("line_hash", "best.near").distinct()
+    found = _near_kept(near)
     words = F.split(F.trim(F.regexp_replace(F.translate("line", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), r"[\x20\x09-\x0D]+", " ")), " ")
     return found.join(texts.select("line_hash", words.alias("a")), "line_hash").join(
         texts.select(F.col("line_hash").alias("near"), words.alias("b")), "near").filter(_within_one_edit(F.col("a"), F.col("b"))).select("line_hash").distinct()
@@ -142,8 +167,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """documents (doc_id, text, ...) with each line kept only where it stands first, and n_lines, n_dropped.
 
     Lines end at line feeds and are compared by their words, A-Z lowered.  A line goes
-    when an earlier line has the same words or, from eight words on, is within one
-    word edit; earlier means a smaller doc_id (null comes last), then an earlier place.  Blank
+    when an earlier line has the same words or, from eight words on, when one that stays
+    is within one word edit; earlier means a smaller doc_id (null comes last), then an earlier place.  Blank
     lines are layout and stay.  A null text stays null with no lines.  Rows repeated
     whole count as one document, so each keeps its first lines.  All other columns
     pass through, but for n_lines and n_dropped, which are made anew.
