@@ -18,13 +18,15 @@ from gustline import schemas
 from gustline.operators import fetches as FX
 from gustline.operators.locations import namesake_cities as _namesakes
 from gustline.operators.payloads import explode_parsed
+from gustline.operators.outlook import alert_outlook as score_outlook
+from gustline.operators.outlook import learn_outlook, outlook_errors
 from gustline.operators.revisions import forecast_lead_drift as _lead_drift
 from gustline.operators.revisions import forecast_revisions as _revisions
 from gustline.plans.layers import Layers
 from gustline.plans.loads import RunLayers
 from gustline.plans.refresh import first_of_latest_run
 from gustline.plans.refresh import refresh_layers as update_layers
-from gustline.session import new_work_dir
+from gustline.session import cut_lineage, new_work_dir
 from gustline.sources.layers_io import read_runs, write_runs
 from gustline.sources.tables import read_fetches, read_locations
 
@@ -108,6 +110,27 @@ def forecast_lead_drift(spark: SparkSession, folder: str) -> DataFrame:
     return _lead_drift(layers(spark, folder).gold)
 
 
+def alert_outlook(spark: SparkSession, folder: str, threshold: float = 20, cutoff: dt.date | None = None, model: str | None = None) -> DataFrame:
+    """The chance that each coming city-day ends as an alert, so that deliveries can be planned before the forecast is sure.
+
+    Learns from runs up to `cutoff` (default: two weeks before the latest run) and stores
+    what it learned, or scores with the stored `model` of an earlier call, whose cutoff and
+    threshold then hold.  The error per lead time is written beside the outlook.
+    """
+    fetches = read_fetches(spark, folder)
+    gold = cut_lineage(Layers(fetches).gold.select("run_date", "city", "forecast_date", "risk_score"), "scored-forecasts")
+    work = new_work_dir(spark, "alert-outlook")
+    if model is None:
+        if cutoff is None:
+            cutoff = (fetches.agg(F.max("run_date")).first()[0] or dt.date.max) - dt.timedelta(days=14)
+        model = f"{work}/model"
+        learn_outlook(gold, cutoff, threshold).coalesce(1).write.parquet(model)
+    learned = spark.read.parquet(model)
+    score_outlook(gold, learned).write.parquet(f"{work}/outlook")
+    outlook = spark.read.parquet(f"{work}/outlook")
+    outlook_errors(outlook, gold, learned.first().threshold).write.parquet(f"{work}/errors")
+    return outlook
+
 
 def bronze_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze written as quoted UTF-8 CSV (replacing earlier files) and read back
