@@ -7,6 +7,10 @@ gets a signature for every choice of two parts, of their letters alone, and word
 letter apart share one.  The edit also leaves the first or the last half of the word as
 it is, which therefore belongs to the signature and keeps words with common letters
 apart.  Words that share a signature are compared letter by letter.
+
+Spark judges a table of signatures by the size of the words it is made from, which is
+a small part of it, so every join asks for a merge join: none sends a table that grows
+with the words to the driver.
 """
 
 from __future__ import annotations
@@ -57,7 +61,7 @@ def near_words(words: DataFrame) -> DataFrame:
 
     own, longer = signed(length, ("near", "near_n")), signed(length - 1, ("near", "near_n"))
     others = own.withColumn("longer", F.lit(False)).unionByName(longer.withColumn("longer", F.lit(True)))
-    met = signed(length, ("word", "n")).join(others, "signature").filter(F.col("longer") | (F.col("word") < F.col("near")))
+    met = signed(length, ("word", "n")).join(others.hint("merge"), "signature").filter(F.col("longer") | (F.col("word") < F.col("near")))
     pairs = met.filter(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n").distinct()
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
 
@@ -69,7 +73,7 @@ def _last_forms(forms: DataFrame) -> DataFrame:
     """
     while True:
         further = forms.select(F.col("word").alias("form"), F.col("form").alias("next"))
-        moved = cut_lineage(forms.join(further, "form", "left").select("word", F.coalesce("next", "form").alias("form"), F.col("next").isNotNull().alias("moved")), "forms")
+        moved = cut_lineage(forms.join(further.hint("merge"), "form", "left").select("word", F.coalesce("next", "form").alias("form"), F.col("next").isNotNull().alias("moved")), "forms")
         forms = moved.select("word", "form")
         if moved.filter("moved").isEmpty():
             return forms.withColumnRenamed("form", "root")
@@ -92,9 +96,9 @@ def spelling_variants(documents: DataFrame, least_length: int = 5, least_count:
     words = cut_lineage(count_words(documents).filter((F.char_length("word") >= least_length) & (F.col("n") >= least_count)), "words")
     best = F.min_by("near", F.struct(-F.col("near_n"), "near"))
     near = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("form"), F.max("near_n").alias("form_n"))
-    found = words.join(near, "word", "left")
+    found = words.join(near.hint("merge"), "word", "left")
     common = F.coalesce(F.col("form_n") >= least_ratio * F.col("n"), F.lit(False))
     found = cut_lineage(found.select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
                                      *[F.when(common, F.col(c)).alias(c) for c in ("form", "form_n")]), "near-words")
     roots = _last_forms(found.filter("form IS NOT NULL").select("word", "form"))
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from gustline.llm.spelling_variants import spelling_variants
+from gustline.llm.spelling_variants import near_words, spelling_variants
 
 from .conftest import LOWER
 
@@ -51,3 +51,11 @@ def test_equals_all_pairs(spark):
 
 def test_no_words(spark):
     assert spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_signatures_are_not_sent_to_every_task(spark, tmp_path):
+    spark.createDataFrame([("letter", 9), ("letters", 3)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    near = near_words(spark.read.parquet(f"{tmp_path}/words"))
+    near.collect()
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
