@@ -15,19 +15,18 @@ what has landed, then stops; calling again resumes from the checkpoint).
 * latest_forecast: per (city, forecast_date) the entry of the newest fetch, as a
   streaming max_by aggregation (repeats can't change a maximum).
 * alert_changes: a row whenever the newest forecast of a city and date moves into
-  another risk band, from keyed state that remembers the last one.
+  another risk band, from a stored table that remembers the last one.
 * refresh_layers: after each micro-batch, recompute silver and gold of the runs
   it touched from everything landed so far, replacing those runs' partitions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gustline import schemas
 from gustline.config import METRICS
@@ -35,6 +34,8 @@ from gustline.operators.fetches import BRONZE_COLUMNS, is_success
 from gustline.functions.bands import fetch_failure_kind, risk_band, risk_score
 from gustline.operators.payloads import explode_parsed, parse_payloads
 from gustline.operators.quality import row_rule_passes
+from gustline.plans.loads import LoadLog, new_load, read_loads, write_load
+from gustline.session import cut_lineage
 
 
 def fetch_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -148,37 +149,72 @@ ALERT_CHANGE = ("city string, forecast_date date, src_seq long, fetched_at times
                 "old_band string, new_band string, risk_score double")
 
 
-def _band_changes(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Changes of one city and date; state holds the last src_seq seen, the newest fetch taken and its band."""
-    seen, newest, band = state.get if state.exists else (-1, -(1 << 63), "low")
-    changes = []
-    for r in pd.concat(list(batches)).sort_values(["src_seq", "pos"]).itertuples(index=False):
-        if r.src_seq <= seen:
-            continue  # landed again, or a later entry of the same payload
-        seen = int(r.src_seq)
-        if r.fetched_at.value < newest:
-            continue
-        newest = r.fetched_at.value
-        if r.band != band:
-            changes.append((*key, r.src_seq, r.fetched_at, band, r.band, r.risk_score))
-            band = r.band
-    state.update((seen, newest, band))
-    yield pd.DataFrame(changes, columns=["city", "forecast_date", "src_seq", "fetched_at", "old_band", "new_band", "risk_score"])
+CHANGE_COLUMNS = ("city", "forecast_date", "src_seq", "fetched_at", "old_band", "new_band", "risk_score")
+BAND_STATE = StructType()
+for _name, _type in zip((*CHANGE_COLUMNS, "newest", "changed", "last"),
+                        ("string", "date", "long", "timestamp_ntz", "string", "string", "double", "timestamp_ntz", "boolean", "boolean")):
+    BAND_STATE.add(_name, _type)
+
+
+def _judged(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Of each city and date, the rows that change its band and the last row, with the newest fetch taken until then.
+
+    rows: city, forecast_date, src_seq, pos, fetched_at, risk_score; known: the last rows of earlier batches.
+    """
+    before = known.select("city", "forecast_date", "src_seq", F.lit(-1).alias("pos"), F.col("newest").alias("fetched_at"),
+                          "risk_score", F.col("new_band").alias("band"), F.lit(True).alias("known"))
+    every = before.unionByName(rows.select("*", risk_band("risk_score").alias("band"), F.lit(False).alias("known")))
+    in_order = Window.partitionBy("city", "forecast_date").orderBy(F.col("known").desc(), "src_seq", "pos")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # What landed again, or is a later entry of the same payload, is not new.
+    fresh = every.withColumn("fresh", F.coalesce(F.col("src_seq") > F.max("src_seq").over(earlier), F.lit(True)))
+    fresh = fresh.withColumn("newest", F.max(F.when(F.col("fresh"), F.col("fetched_at"))).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    taken = F.when(F.col("fresh") & (F.col("fetched_at") == F.col("newest")), F.struct("band"))
+    banded = fresh.withColumn("taken", taken).withColumns({
+        "old": F.last("taken", True).over(earlier), "now": F.last("taken", True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+        "seen": F.max("src_seq").over(in_order.rowsBetween(Window.unboundedPreceding, 0)), "last": F.lead("known").over(in_order).isNull()})
+    old_band = F.when(F.col("old").isNull(), "low").otherwise(F.col("old.band"))
+    changed = ~F.col("known") & F.col("taken").isNotNull() & ~F.col("band").eqNullSafe(old_band)
+    return banded.select("city", "forecast_date", F.col("seen").alias("src_seq"), "fetched_at", old_band.alias("old_band"), F.col("now.band").alias("new_band"),
+                         "risk_score", "newest", changed.alias("changed"), "last").where("changed OR last")
 
 
 def alert_changes(stream: DataFrame, out_path: str, checkpoint: str) -> None:
     """Append a row to out_path for each change of band.  Fetches must arrive in src_seq order.
 
-    Entries that break a quality rule don't count.  Checkpoint and file sink together
-    deliver each change once, across restarts too.
+    Entries that break a quality rule don't count.  The last band of every city and date
+    is kept beside the checkpoint; a batch reads and replaces those of its own dates.
+    Each change is delivered once, across restarts too: a batch that was stopped is done
+    again, without the changes that it had delivered.
     """
-    rows = explode_parsed(parse_payloads(stream.where(is_success()).select(*BRONZE_COLUMNS)))
-    sound = rows.where(reduce(lambda a, b: a & b, row_rule_passes().values())).select(
-        "city", "forecast_date", "src_seq", "pos", "fetched_at",
-        risk_score("precipitation_sum", "wind_speed_10m_max", "temperature_2m_max", "temperature_2m_min").alias("risk_score"))
-    changes = sound.withColumn("band", risk_band("risk_score")).groupBy("city", "forecast_date").applyInPandasWithState(
-        _band_changes, ALERT_CHANGE, "seen long, newest long, band string", "append", "NoTimeout")
-    _run(changes.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    spark, bands = stream.sparkSession, f"{checkpoint}/bands"
+    log, key = LoadLog(spark, bands), ["city", "forecast_date", "src_seq"]
+    restarted = bool(log.names(out_path))
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        nonlocal restarted
+        version, state = log.read()
+        if state.get("batch", -1) >= batch_id:
+            return
+        rows = explode_parsed(parse_payloads(batch.where(is_success()).select(*BRONZE_COLUMNS)))
+        sound = rows.where(reduce(lambda a, b: a & b, row_rule_passes().values())).select(
+            "city", "forecast_date", "src_seq", "pos", "fetched_at",
+            risk_score("precipitation_sum", "wind_speed_10m_max", "temperature_2m_max", "temperature_2m_min").alias("risk_score"))
+        dates, touched = state.get("dates", {}), {}
+        if dates:
+            sound = cut_lineage(sound, "scored-entries")
+            touched = {str(r.forecast_date) for r in sound.select("forecast_date").distinct().collect()}
+        known = read_loads(spark, bands, BAND_STATE, "forecast_date", {d: load for d, load in dates.items() if d in touched}).where("last")
+        load = new_load()
+        filled = write_load(log, _judged(sound, known), bands, load, "forecast_date")
+        changes = read_loads(spark, bands, BAND_STATE, "forecast_date", dict.fromkeys(filled, load)).where("changed").select(*CHANGE_COLUMNS)
+        if restarted:
+            changes = changes.join(spark.read.schema(ALERT_CHANGE).parquet(out_path).select(*key), key, "left_anti").select(*CHANGE_COLUMNS)
+        changes.write.mode("append").parquet(out_path)
+        log.append(version, {"batch": batch_id, "dates": {**dates, **dict.fromkeys(filled, load)}})
+        restarted = False
+
+    _run(stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def refresh_layers(stream: DataFrame, landed_path: str, silver_path: str, gold_path: str, checkpoint: str) -> None:

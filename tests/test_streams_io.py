@@ -5,6 +5,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fetch_rows import fetch_row, fetches, payload
@@ -162,3 +163,25 @@ def test_alert_changes_do_not_depend_on_batches_or_restarts(spark, small, tmp_di
     S.alert_changes(S.fetch_stream(spark, f"{tmp_dir}/landing/*", max_files_per_trigger=1), f"{tmp_dir}/changes", f"{tmp_dir}/state")
     S.alert_changes(S.fetch_stream(spark, f"{tmp_dir}/landing/*"), f"{tmp_dir}/at-once", f"{tmp_dir}/state-at-once")
     assert first < expected and read(f"{tmp_dir}/changes") == read(f"{tmp_dir}/at-once") == expected
+
+
+def test_a_stopped_batch_delivers_its_changes_once(spark, small, tmp_dir, monkeypatch):
+    spark.read.parquet(f"{small}/forecast_fetches.parquet").where("src_seq < 60").coalesce(1).write.parquet(f"{tmp_dir}/landing")
+
+    def run():
+        S.alert_changes(S.fetch_stream(spark, f"{tmp_dir}/landing"), f"{tmp_dir}/changes", f"{tmp_dir}/state")
+        return sorted(map(tuple, spark.read.schema(S.ALERT_CHANGE).parquet(f"{tmp_dir}/changes").collect()))
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(S.LoadLog, "append", lambda *_: 1 / 0)
+        with pytest.raises(Exception):
+            run()
+    delivered = sorted(map(tuple, spark.read.schema(S.ALERT_CHANGE).parquet(f"{tmp_dir}/changes").collect()))
+    assert delivered and run() == delivered
+
+
+def test_band_changes_need_no_python(spark):
+    """City-days are many, and a call of Python for each would take most of the time."""
+    rows = spark.createDataFrame([], "city string, forecast_date date, src_seq long, pos int, fetched_at timestamp_ntz, risk_score double")
+    plan = S._judged(rows, spark.createDataFrame([], S.BAND_STATE))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Python" not in plan and "Pandas" not in plan
