@@ -2,6 +2,7 @@
 the cleaning or reporting plans."""
 
 from gustline.operators import reports as R
+from gustline.operators.silver import silver_rows
 from gustline.plans.layers import Layers
 from gustline.sources.tables import read_fetches, read_warehouse
 
@@ -23,3 +24,10 @@ def test_cleaning_plan_runs_no_python(spark, small):
     L = Layers(read_fetches(spark, small), materialise=False)
     plan = _plan(L.gold)
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
+
+
+def test_cleaning_reads_dates_that_parsing_has_stored(spark, small):
+    """Telling payloads that miss a date would otherwise parse every date once per list position."""
+    stored = Layers(read_fetches(spark, small)).parsed
+    plan = _plan(silver_rows(stored)).upper()
+    assert "WINDOW" in plan and "RLIKE" not in plan and "GETTIMESTAMP" not in plan
