@@ -8,7 +8,7 @@ import pytest
 
 import brute
 from fetch_rows import fetch_row, fetches, payload
-from gustline.operators.silver import carry_dates
+from gustline.operators.silver import carry_dates, interpolate, keep_first, repair_dates, whole_series
 from gustline.plans.layers import Layers
 from gustline.sources.tables import read_fetches
 
@@ -137,3 +137,13 @@ def test_dates_carry_over_ranges_as_within_one(spark):
     summary = spark.createDataFrame(rows, "run_date date, city string, src_seq long, n int, last struct<i:long,d:date>, first date")
     one, many = (sorted(map(tuple, carry_dates(summary, range_size=size).collect()), key=repr) for size in (1000, 3))
     assert one == many and len(one) == 36
+
+
+def test_gaps_in_single_payloads_are_filled_without_a_shuffle(spark):
+    dates = [f"2026-03-0{i}" for i in range(1, 8)]
+    gaps = [[None, 3, None, None, 7.5, 1, None], [None] * 7, [1, 2, 3, 4, 5, 6, 7], ["NaN", 0.1, "n/a", 0.7, None, None, 1]]
+    rows = [fetch_row(i, f"City {i}", payload(dates[::-1] if i % 2 else dates, g, precipitation_sum=g[::-1])) for i, g in enumerate(gaps)]
+    parsed = Layers(fetches(spark, rows)).parsed
+    filled, walked = whole_series(parsed), interpolate(keep_first(repair_dates(parsed)))
+    assert sorted(filled.select(*walked.columns).collect()) == sorted(walked.collect())
+    assert "Exchange" not in filled._jdf.queryExecution().executedPlan().toString()
